@@ -38,7 +38,7 @@ LATEST_MARKOV_ROWS_SQL = f"""
 MARKOV_ROW_SUMS_SQL = f"""
   SELECT cluster, CAST(cardinality(value) AS INTEGER) AS entries,
          coalesce(list_sum(map_values(value)), 0.0) AS total,
-         coalesce(list_bool_and(list_transform(map_values(value), w -> w >= 0 AND w <= 1)), true)
+         coalesce(list_bool_and(list_transform(map_values(value), lambda w: w >= 0 AND w <= 1)), true)
            AND abs(coalesce(list_sum(map_values(value)), 0.0) - 1) <= 1e-5 AS valid
   FROM ({LATEST_MARKOV_SQL})
 """

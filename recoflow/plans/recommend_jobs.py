@@ -165,3 +165,68 @@ def respond(valid_requests: DataFrame, lists: DataFrame) -> DataFrame:
     return (valid_requests.join(docs, "client", "left")
             .select("request_id", "client",
                     F.coalesce(F.col("document"), F.lit(rec.EMPTY_RESULT)).alias("response")))
+
+
+def _scores_sql() -> str:
+    from recoflow.plans.model_jobs import (LAST_STARTED_SERVICE_VECTOR_SQL, LATEST_CLIENT_VECTORS_SQL,
+                                           LATEST_MARKOV_ROWS_SQL, LATEST_SERVICE_VECTORS_SQL)
+    return f"""
+  sv AS ({LATEST_SERVICE_VECTORS_SQL}),
+  cv AS ({LATEST_CLIENT_VECTORS_SQL}),
+  mk AS ({LATEST_MARKOV_ROWS_SQL}),
+  last AS (SELECT client, service FROM ({LAST_STARTED_SERVICE_VECTOR_SQL})),
+  svrows AS (SELECT service, e.key AS k, e.value AS w
+             FROM (SELECT service, unnest(map_entries(clusters)) AS e FROM sv)),
+  svnorm AS (SELECT sv.service, coalesce(sum(r.w * r.w), 0) AS nn
+             FROM sv LEFT JOIN svrows r USING (service) GROUP BY sv.service),
+  pred AS (SELECT l.client, m.dst AS k, sum(r.w * m.p) AS w
+           FROM last l JOIN svrows r ON r.service = l.service JOIN mk m ON m.src = r.k
+           GROUP BY l.client, m.dst),
+  cvrows AS (SELECT client, e.key AS k, e.value AS w
+             FROM (SELECT client, unnest(map_entries(clusters)) AS e FROM cv)),
+  long_t AS (SELECT cv.client, r.k, r.w FROM cv JOIN cvrows r USING (client)),
+  short_scores AS (
+    SELECT l.client, s.service,
+           sqrt(greatest(0, coalesce((SELECT sum(w * w) FROM pred p WHERE p.client = l.client), 0) + s.nn
+                - 2 * coalesce((SELECT sum(p.w * r.w) FROM pred p JOIN svrows r ON r.k = p.k
+                                WHERE p.client = l.client AND r.service = s.service), 0))) AS rate
+    FROM last l CROSS JOIN svnorm s),
+  long_scores AS (
+    SELECT c.client, s.service,
+           sqrt(greatest(0, coalesce((SELECT sum(w * w) FROM long_t t WHERE t.client = c.client), 0) + s.nn
+                - 2 * coalesce((SELECT sum(t.w * r.w) FROM long_t t JOIN svrows r ON r.k = t.k
+                                WHERE t.client = c.client AND r.service = s.service), 0))) AS rate
+    FROM cv c CROSS JOIN svnorm s)
+"""
+
+
+RECOMMEND_LONG_TERM_SQL = f"WITH {_scores_sql()} SELECT client, service, rate FROM long_scores"
+
+RECOMMEND_SHORT_TERM_SQL = f"WITH {_scores_sql()} SELECT client, service, rate FROM short_scores"
+
+MERGE_SCORES_OVERRIDE_SQL = f"""
+  WITH {_scores_sql()}
+  SELECT client, service, rate, 'short' AS source FROM short_scores
+  UNION ALL
+  SELECT client, service, rate, 'long' AS source FROM long_scores
+  WHERE client NOT IN (SELECT client FROM last)
+"""
+
+RECOMMEND_ALL_CLIENTS_SQL = f"""
+  WITH {_scores_sql()},
+  merged AS (SELECT client, service, rate FROM short_scores
+             UNION ALL
+             SELECT client, service, rate FROM long_scores WHERE client NOT IN (SELECT client FROM last))
+  SELECT client, CAST(rank AS INTEGER) AS rank, service, rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY client ORDER BY round(rate, 6), service) AS rank FROM merged)
+  WHERE rank <= 10
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+  WITH lists AS ({RECOMMEND_ALL_CLIENTS_SQL}),
+  service_vector_current AS (SELECT DISTINCT service FROM service_vector WHERE update_date IS NOT NULL)
+  SELECT s.service, count(l.client) AS clients, count(l.client) FILTER (WHERE l.rank = 1) AS top1,
+         avg(l.rank) AS mean_rank
+  FROM service_vector_current s LEFT JOIN lists l USING (service)
+  GROUP BY s.service
+"""

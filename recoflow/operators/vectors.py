@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoflow.functions.vectors import dense_over
+from recoflow.functions.vectors import dense_over, text_to_vector
 from recoflow.session import checkpoint_root
 
 # Cluster ids of the model tables: noise (-1) and clusters 0 to 7.
@@ -119,3 +119,8 @@ def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
                      .groupBy(F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
                      .agg(F.sum(F.col("x.p") * F.col("y.p")).alias("p"))).checkpoint()
     return finish(state)
+
+
+def vectors_from_text(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``vector``: the bracketed text parsed into doubles (NULL if malformed)."""
+    return df.withColumn("vector", text_to_vector(F.col(text_col)))

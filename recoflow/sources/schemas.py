@@ -65,3 +65,25 @@ BY_NAME = {
     "points": POINTS,
     "requests": REQUESTS,
 }
+
+PAIR_STATE = T.StructType([
+    T.StructField("client", T.StringType(), True),
+    T.StructField("service", T.StringType(), True),
+    T.StructField("last_start", T.TimestampType(), True),
+    T.StructField("last_end", T.TimestampType(), True),
+])
+
+CLEAN_EVENTS = T.StructType([
+    T.StructField("client", T.StringType(), True),
+    T.StructField("service", T.StringType(), True),
+    T.StructField("update_type", T.StringType(), True),
+    T.StructField("update_time", T.TimestampType(), True),
+    T.StructField("received_at", T.TimestampType(), True),
+    T.StructField("copies", T.LongType(), True),
+])
+
+RESPONSES = T.StructType([
+    T.StructField("request_id", T.LongType(), True),
+    T.StructField("client", T.StringType(), True),
+    T.StructField("response", T.StringType(), True),
+])

@@ -1,9 +1,10 @@
 """Materialising and broadcasting intermediate tables.
 
 A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join keeps Spark's shuffled strategy. Tables are
-materialised with ``checkpoint()`` into the cluster's checkpoint folder,
-which also cuts lineage in iterative jobs.
+bound; beyond the bound the join keeps Spark's shuffled strategy.
+Intermediate tables are written as Parquet under the cluster's checkpoint
+folder and read back: that cuts lineage in iterative jobs, survives the loss
+of executors, and gives the optimizer exact sizes for the next joins.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import uuid
+
 from recoflow.session import checkpoint_root
 
 # Rows a broadcast side may hold. Catalog-sized tables (at most a few

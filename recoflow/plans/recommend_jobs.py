@@ -230,3 +230,10 @@ RECOMMENDATION_COVERAGE_SQL = f"""
   FROM service_vector_current s LEFT JOIN lists l USING (service)
   GROUP BY s.service
 """
+
+
+def approx_recommend(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Top-k lists like ``recommend_all_clients``, searching an inverted-file
+    index of the service vectors instead of scoring every service."""
+    services, clients, entries, last = _model(spark, tables_dir)
+    return rec.approximate_recommend_lists(clients, services, entries, last, k)

@@ -202,3 +202,25 @@ def test_stationary_distribution_of_periodic_chain(spark):
     entries = spark.createDataFrame([(0, 1, 1.0), (1, 0, 1.0)], "src int, dst int, p double")
     got = {r["cluster"]: r["weight"] for r in stationary_distribution(entries, single_steps=4).collect()}
     assert got == {0: 0.5, 1: 0.5}
+
+
+def test_approximate_lists_keep_most_of_the_exact_top_k(spark, data_root):
+    from recoflow.plans import recommend_jobs
+    tables_dir = f"{data_root}/sf0.001"
+    approx = recommend_jobs.approx_recommend(spark, tables_dir).collect()
+    exact = {}
+    for r in recommend_jobs.recommend_all_clients(spark, tables_dir).collect():
+        exact.setdefault(r["client"], {})[r["service"]] = r["rate"]
+    scores = {(r["client"], r["service"]): r["rate"]
+              for r in recommend_jobs.recommend_short_term(spark, tables_dir).collect()}
+    long = {(r["client"], r["service"]): r["rate"]
+            for r in recommend_jobs.recommend_long_term(spark, tables_dir).collect()}
+    recalls = {}
+    for r in approx:
+        true_rate = scores.get((r["client"], r["service"]), long.get((r["client"], r["service"])))
+        assert abs(r["rate"] - true_rate) < 1e-12
+        cutoff = round(max(exact[r["client"]].values()), 6)
+        hit = r["service"] in exact[r["client"]] or round(r["rate"], 6) <= cutoff
+        recalls.setdefault(r["client"], []).append(hit)
+    assert set(recalls) == set(exact)
+    assert sum(sum(v) / len(v) for v in recalls.values()) / len(recalls) >= 0.9

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoflow.operators.ranking import dense_index
+from recoflow.operators.similarity import neighbour_counts
 from recoflow.operators.tables import checked_broadcast, materialize
 
 
@@ -43,6 +44,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_min).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    sources = edges.select(F.col("u").alias("v")).distinct()
+    return edges.join(sources, "v", "left_semi").limit(1).count() == 0
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component): component is the smallest vertex id of its component.
 
@@ -52,16 +58,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     current = materialize(edges.where(F.col("u") != F.col("v"))
                           .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
                           .distinct())
+    # Both steps emit edges from a larger to a smaller id, so once no edge
+    # ends at a vertex that has an edge of its own, every component is a star
+    # around its smallest vertex and the contraction has converged.
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
-        same_size = nxt.count() == current.count()
-        if same_size and nxt.exceptAll(current).isEmpty():
-            current = nxt
+        if _is_star_forest(current):
             break
-        current = nxt
+        current = materialize(_small_star(_large_star(current)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # At convergence every edge points from a vertex to the minimum of its component.
     roots = current.groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("component"))
     return (vertices.select("vertex").distinct().join(roots, "vertex", "left")
             .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")))
@@ -107,8 +112,6 @@ def dbscan_services(sizes: DataFrame, shared: DataFrame, eps: float, min_samples
     than min_samples neighbours, so its size-rule partners lie among the
     min_samples - 1 smallest services.
     """
-    from recoflow.operators.similarity import neighbour_counts
-
     r = float(eps) * float(eps)
     sizes = materialize(sizes)
     shared = materialize(shared)

@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from recoflow.operators.clustering import connected_components, dbscan_points
 from recoflow.operators.similarity import service_sizes, shared_clients

@@ -189,3 +189,12 @@ def daily_active_pairs(history: DataFrame) -> DataFrame:
     return (days.join(deltas, "day", "left")
             .select("day", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running)
                     .cast("bigint").alias("active_pairs")))
+
+
+def monthly_service_activity(history: DataFrame, service: DataFrame) -> DataFrame:
+    """Per catalog service and UTC month: START and END events and distinct starting clients."""
+    events = in_catalog(usable_events(history), service)
+    return (events.groupBy("service", F.date_trunc("month", "update_time").cast("date").alias("month"))
+            .agg(F.count(F.when(F.col("update_type") == START, True)).alias("starts"),
+                 F.count(F.when(F.col("update_type") == END, True)).alias("ends"),
+                 F.countDistinct(F.when(F.col("update_type") == START, F.col("client"))).alias("starting_clients")))

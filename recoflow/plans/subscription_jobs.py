@@ -185,3 +185,18 @@ def services_without_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_active_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active pairs at the end of each day of the log's span."""
     return subs.daily_active_pairs(_history(spark, tables_dir))
+
+
+MONTHLY_SERVICE_ACTIVITY_SQL = f"""
+  SELECT e.service, CAST(date_trunc('month', e.update_time) AS DATE) AS month,
+         count(*) FILTER (WHERE e.update_type = 'START') AS starts,
+         count(*) FILTER (WHERE e.update_type = 'END') AS ends,
+         count(DISTINCT e.client) FILTER (WHERE e.update_type = 'START') AS starting_clients
+  FROM ({USABLE_EVENTS_SQL}) e JOIN service s ON s.id = e.service
+  GROUP BY 1, 2
+"""
+
+
+def monthly_service_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, ends and distinct starting clients of each catalog service per month."""
+    return subs.monthly_service_activity(_history(spark, tables_dir), _service(spark, tables_dir))

@@ -61,15 +61,22 @@ def multi_step(entries: DataFrame, steps: int) -> DataFrame:
 
 
 def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
-                            max_steps: int = 10_000, single_steps: int = 64) -> DataFrame:
+                            max_steps: int = 10_000) -> DataFrame:
     """Long-run share of each cluster under the row-normalised matrix.
 
     Starts from the uniform vector over all clusters seen as sources or
     targets; a cluster without a row, or with an all-zero row, stays put.
-    Steps one at a time until no weight moves by more than ``tolerance``.
-    If that has not happened after ``single_steps`` steps, the remaining
-    steps up to ``max_steps`` are taken by repeated squaring of the matrix,
-    which reaches step ``max_steps`` in logarithmically many joins.
+    The walk ``v = v M`` stops once a step moves no weight by more than
+    ``tolerance``, or after ``max_steps`` steps.
+
+    Steps are taken in doubling strides with squared matrices: after the
+    vector reaches step 2^j (j joins of the matrix with itself), one more
+    single step measures the change there. When it is within tolerance
+    that next vector is returned; the walk's changes shrink geometrically
+    from then on, so it lies within a vanishing margin of the first vector
+    that meets the rule. A chain that never settles (a periodic one) is
+    taken exactly to step ``max_steps`` through the binary digits of
+    ``max_steps``.
     """
     spark = entries.sparkSession
     checkpoint_root(spark)
@@ -84,8 +91,8 @@ def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
              .select(F.col("c").alias("src"), F.col("c").alias("dst"), F.lit(1.0).alias("p")))
     matrix = rows.union(loops).checkpoint()
     n = clusters.count()
-    state = clusters.select(F.lit(0).alias("k"), F.col("c").alias("cluster"),
-                            F.lit(1.0 / n).alias("weight")).checkpoint()
+    start = clusters.select(F.lit(0).alias("k"), F.col("c").alias("cluster"),
+                            F.lit(1.0 / max(n, 1)).alias("weight")).checkpoint()
 
     def finish(v: DataFrame) -> DataFrame:
         return (clusters.join(v.select(F.col("cluster").alias("c"), "weight"), "c", "left")
@@ -95,29 +102,36 @@ def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
     def step(v: DataFrame, m: DataFrame) -> DataFrame:
         return markov_step(v, "k", m).checkpoint()
 
+    def square(m: DataFrame) -> DataFrame:
+        return (m.alias("x").join(m.alias("y"), F.col("x.dst") == F.col("y.src"))
+                .groupBy(F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
+                .agg(F.sum(F.col("x.p") * F.col("y.p")).alias("p"))).checkpoint()
+
     def max_change(a: DataFrame, b: DataFrame) -> float:
         joined = a.alias("a").join(b.alias("b"), ["k", "cluster"], "full")
         diff = F.abs(F.coalesce(F.col("a.weight"), F.lit(0.0)) - F.coalesce(F.col("b.weight"), F.lit(0.0)))
         return joined.agg(F.max(diff)).first()[0] or 0.0
 
-    taken = 0
-    while taken < min(single_steps, max_steps):
-        nxt = step(state, matrix)
-        taken += 1
-        converged = max_change(state, nxt) <= tolerance
-        state = nxt
-        if converged:
-            return finish(state)
-    remaining = max_steps - taken
-    power = matrix
+    powers = [matrix]          # powers[j] = M^(2^j)
+    state, reached = start, 0  # state = v at step ``reached``
+    while reached < max_steps:
+        following = step(state, matrix)
+        if max_change(state, following) <= tolerance:
+            return finish(following)
+        stride = 1 << (len(powers) - 1)
+        if reached + stride > max_steps:
+            break
+        state, reached = step(state, powers[-1]), reached + stride
+        powers.append(square(powers[-1]))
+    remaining = max_steps - reached
+    bit = 0
     while remaining > 0:
         if remaining & 1:
-            state = step(state, power)
+            while bit >= len(powers):
+                powers.append(square(powers[-1]))
+            state = step(state, powers[bit])
         remaining >>= 1
-        if remaining:
-            power = (power.alias("x").join(power.alias("y"), F.col("x.dst") == F.col("y.src"))
-                     .groupBy(F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
-                     .agg(F.sum(F.col("x.p") * F.col("y.p")).alias("p"))).checkpoint()
+        bit += 1
     return finish(state)
 
 

@@ -200,7 +200,7 @@ def test_stationary_distribution_matches_power_iteration(spark):
 
 def test_stationary_distribution_of_periodic_chain(spark):
     entries = spark.createDataFrame([(0, 1, 1.0), (1, 0, 1.0)], "src int, dst int, p double")
-    got = {r["cluster"]: r["weight"] for r in stationary_distribution(entries, single_steps=4).collect()}
+    got = {r["cluster"]: r["weight"] for r in stationary_distribution(entries).collect()}
     assert got == {0: 0.5, 1: 0.5}
 
 
@@ -224,3 +224,33 @@ def test_approximate_lists_keep_most_of_the_exact_top_k(spark, data_root):
         recalls.setdefault(r["client"], []).append(hit)
     assert set(recalls) == set(exact)
     assert sum(sum(v) / len(v) for v in recalls.values()) / len(recalls) >= 0.9
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_stationary_distribution_of_the_markov_table(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    from recoflow.sources.tables import read_table
+    entries = snapshots.markov_entries(read_table(spark, tables_dir, "markov"))
+    rows = entries.collect()
+    ids = sorted({r["src"] for r in rows} | {r["dst"] for r in rows})
+    ix = {c: i for i, c in enumerate(ids)}
+    m = np.zeros((len(ids), len(ids)))
+    for r in rows:
+        m[ix[r["src"]], ix[r["dst"]]] += r["p"]
+    for i in range(len(ids)):
+        total = m[i].sum()
+        if total > 0:
+            m[i] /= total
+        else:
+            m[i, i] = 1.0
+    v = np.full(len(ids), 1 / len(ids))
+    for _ in range(10_000):
+        nxt = v @ m
+        done = np.max(np.abs(nxt - v)) <= 1e-12
+        v = nxt
+        if done:
+            break
+    got = {r["cluster"]: r["weight"] for r in stationary_distribution(entries).collect()}
+    assert set(got) == set(ids)
+    assert all(abs(got[c] - v[ix[c]]) < 1e-9 for c in ids)
+    assert abs(sum(got.values()) - 1) < 1e-9

@@ -64,7 +64,7 @@ def pair_distances(sizes: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def pair_distances_as_written(sizes: DataFrame) -> DataFrame:
-    """The training query's literal formula, ``sqrt(2 * (|A| + |B| - |A|))``.
+    """The literal pair formula ``sqrt(2 * (|A| + |B| - |A|))``, kept beside the symmetric distance.
 
     It reduces to ``sqrt(2 |B|)``: asymmetric, with a non-zero diagonal.
     """

@@ -81,7 +81,7 @@ def service_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_pair_distances_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training query's literal, asymmetric pair formula for every pair."""
+    """The literal, asymmetric pair formula ``sqrt(2 (|A| + |B| - |A|))`` for every pair."""
     _, sizes = _inputs(spark, tables_dir)
     return sim.pair_distances_as_written(sizes)
 

@@ -19,6 +19,8 @@ checkpointed to keep lineage short.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -185,6 +187,29 @@ def point_neighbours(points: DataFrame, eps: float) -> tuple[DataFrame, DataFram
     return locations.select("loc", "p1", "p2", "weight"), pairs
 
 
+def _reduced_core_edges(locations: DataFrame, core: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
+    """Edges among core locations with the same components as all their neighbour pairs.
+
+    Two locations in one square of side just under ``eps / sqrt(2)`` are
+    within eps of each other, so the core locations of a square are linked
+    as a star around its smallest one; two squares holding a core pair
+    within eps are linked once, between their stars' centres.
+    """
+    side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-9)
+    squares = (locations.join(core.withColumnRenamed("vertex", "loc"), "loc", "left_semi")
+               .select("loc", F.floor(F.col("p1") / side).alias("sx"), F.floor(F.col("p2") / side).alias("sy")))
+    squares = materialize(squares)
+    centres = squares.groupBy("sx", "sy").agg(F.min("loc").alias("centre"))
+    placed = squares.join(centres, ["sx", "sy"]).select("loc", "centre")
+    stars = placed.where(F.col("loc") != F.col("centre")).select(F.col("loc").alias("u"), F.col("centre").alias("v"))
+    a_side = placed.select(F.col("loc").alias("a"), F.col("centre").alias("ca"))
+    b_side = placed.select(F.col("loc").alias("b"), F.col("centre").alias("cb"))
+    links = (pairs.where(F.col("a") < F.col("b")).join(a_side, "a").join(b_side, "b")
+             .where(F.col("ca") != F.col("cb"))
+             .select(F.least("ca", "cb").alias("u"), F.greatest("ca", "cb").alias("v")).distinct())
+    return stars.unionByName(links)
+
+
 def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[DataFrame, DataFrame]:
     """DBSCAN of (point_id, p1, p2) with the Euclidean metric.
 
@@ -201,10 +226,7 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[Data
                 .alias("neighbours"))
         .withColumn("core", F.col("neighbours") >= min_samples))
     core = status.where("core").select(F.col("loc").alias("vertex"))
-    core_edges = (pairs.join(core.withColumnRenamed("vertex", "a"), "a", "left_semi")
-                  .join(core.withColumnRenamed("vertex", "b"), "b", "left_semi")
-                  .where(F.col("a") < F.col("b"))
-                  .select(F.col("a").alias("u"), F.col("b").alias("v")))
+    core_edges = _reduced_core_edges(locations, core, pairs, eps)
     non_core = status.where(~F.col("core")).select(F.col("loc").alias("a"))
     border_links = (pairs.join(non_core, "a", "left_semi")
                     .join(core.withColumnRenamed("vertex", "b"), "b", "left_semi")

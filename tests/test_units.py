@@ -254,3 +254,31 @@ def test_stationary_distribution_of_the_markov_table(spark, data_root, scale):
     assert set(got) == set(ids)
     assert all(abs(got[c] - v[ix[c]]) < 1e-9 for c in ids)
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def _python_request_status(body):
+    import json
+    if body is None:
+        return None, "null_body"
+    try:
+        parsed = json.loads(body)
+    except ValueError:
+        return None, "malformed"
+    if not isinstance(parsed, dict):
+        return None, "malformed"
+    if "user_id" not in parsed:
+        return None, "missing"
+    if not isinstance(parsed["user_id"], str):
+        return None, "not_string"
+    return parsed["user_id"], "ok"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_parsing_agrees_with_python_json(spark, data_root, scale):
+    from recoflow.plans import recommend_jobs
+    from recoflow.sources.tables import read_table
+    tables_dir = f"{data_root}/{scale}"
+    bodies = {r["request_id"]: r["body"] for r in read_table(spark, tables_dir, "requests").collect()}
+    got = {r["request_id"]: (r["client"], r["status"])
+           for r in recommend_jobs.parse_recommendation_requests(spark, tables_dir).collect()}
+    assert got == {rid: _python_request_status(body) for rid, body in bodies.items()}

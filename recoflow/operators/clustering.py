@@ -47,8 +47,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every vertex has at most one edge and no edge ends at a vertex that has one."""
     sources = edges.select(F.col("u").alias("v")).distinct()
-    return edges.join(sources, "v", "left_semi").limit(1).count() == 0
+    if edges.join(sources, "v", "left_semi").limit(1).count() > 0:
+        return False
+    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -58,11 +61,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     same type. Raises if the contraction has not converged in ``max_rounds``.
     """
     current = materialize(edges.where(F.col("u") != F.col("v"))
-                          .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                          .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                           .distinct())
-    # Both steps emit edges from a larger to a smaller id, so once no edge
-    # ends at a vertex that has an edge of its own, every component is a star
-    # around its smallest vertex and the contraction has converged.
+    # Edges always run from a larger to a smaller id. Once every vertex has at
+    # most one edge and no edge ends at a vertex that has one, every component
+    # is a star around its smallest vertex and the contraction has converged.
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break

@@ -124,3 +124,17 @@ def test_connected_components_match_union_find(spark, seed):
     e = spark.createDataFrame(edges, "u long, v long")
     got = {r["vertex"]: r["component"] for r in connected_components(v, e).collect()}
     assert got == components(vertices, edges)
+
+
+@pytest.mark.parametrize("edges", [
+    [(1, 2), (1, 3), (1, 4)],
+    [(5, 1), (5, 2)],
+    [(3, 1), (4, 2), (4, 1)],
+    [(2, 9), (9, 7), (7, 8)],
+])
+def test_connected_components_of_stars_and_chains(spark, edges):
+    vertices = sorted({x for e in edges for x in e} | {42})
+    v = spark.createDataFrame([(x,) for x in vertices], "vertex long")
+    e = spark.createDataFrame(edges, "u long, v long")
+    got = {r["vertex"]: r["component"] for r in connected_components(v, e).collect()}
+    assert got == components(vertices, edges)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoflow.operators.ranking import dense_index
 from recoflow.operators.subscriptions import catalog_ids
 from recoflow.operators.tables import checked_broadcast
 
@@ -141,9 +142,7 @@ def distance_maps(distances: DataFrame) -> DataFrame:
 
 def service_index(sizes: DataFrame) -> DataFrame:
     """(service, row_index): catalog ids numbered from 0 in ascending text order."""
-    order = Window.orderBy("service")
-    return checked_broadcast(sizes.select("service")).select(
-        "service", (F.row_number().over(order) - 1).cast("int").alias("row_index"))
+    return dense_index(sizes, "service", "row_index")
 
 
 def distance_matrix_rows(distances: DataFrame, index: DataFrame) -> DataFrame:

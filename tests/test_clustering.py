@@ -138,3 +138,45 @@ def test_connected_components_of_stars_and_chains(spark, edges):
     e = spark.createDataFrame(edges, "u long, v long")
     got = {r["vertex"]: r["component"] for r in connected_components(v, e).collect()}
     assert got == components(vertices, edges)
+
+
+def _catalog_sets(con, active_sql):
+    catalog = sorted(r[0] for r in con.execute("SELECT id FROM service").fetchall())
+    sets = {s: set() for s in catalog}
+    for client, svc in con.execute(
+            f"SELECT a.client, a.service FROM ({active_sql}) a JOIN service s ON s.id = a.service").fetchall():
+        sets[svc].add(client)
+    return catalog, sets
+
+
+def test_membership_changes_match_two_sequential_runs(spark, data_root):
+    from recoflow.plans import subscription_jobs, training_jobs
+    tables_dir = f"{data_root}/sf0.001"
+    con = duck_views(tables_dir)
+    catalog, before_sets = _catalog_sets(con, subscription_jobs.ACTIVE_AS_OF_SQL)
+    _, after_sets = _catalog_sets(con, subscription_jobs.ACTIVE_PAIRS_SQL)
+    before = sequential_dbscan(catalog, set_distances([before_sets[s] for s in catalog]), 27.5, 3)
+    after = sequential_dbscan(catalog, set_distances([after_sets[s] for s in catalog]), 27.5, 3)
+    got = {r["service"]: (r["before"], r["after"], r["changed"])
+           for r in training_jobs.cluster_membership_changes(spark, tables_dir).collect()}
+    assert got == {s: (before[s], after[s], before[s] != after[s]) for s in catalog}
+
+
+def test_cluster_summary_matches_sequential_run(spark, data_root):
+    from recoflow.plans import subscription_jobs, training_jobs
+    tables_dir = f"{data_root}/sf0.001"
+    con = duck_views(tables_dir)
+    catalog, sets = _catalog_sets(con, subscription_jobs.ACTIVE_PAIRS_SQL)
+    distances = set_distances([sets[s] for s in catalog])
+    labels = sequential_dbscan(catalog, distances, 27.5, 3)
+    core = {s: int((distances[i] <= 27.5).sum()) >= 3 for i, s in enumerate(catalog)}
+    expected = {}
+    for c in set(labels.values()):
+        members = [s for s in catalog if labels[s] == c]
+        n_core = sum(core[s] for s in members)
+        border = 0 if c == -1 else len(members) - n_core
+        expected[c] = (len(members), n_core if c != -1 else 0, border,
+                       len(set().union(*[sets[s] for s in members])))
+    got = {r["cluster"]: (r["services"], r["core"], r["border"], r["clients"])
+           for r in training_jobs.service_cluster_summary(spark, tables_dir).collect()}
+    assert got == expected

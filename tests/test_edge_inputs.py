@@ -60,3 +60,9 @@ def test_empty_and_null_maps_score_as_zero_vectors(spark):
     clients = spark.createDataFrame([("c", {})], "client string, clusters map<int,double>")
     got = {r["service"]: r["rate"] for r in rec.long_term_scores(clients, services).collect()}
     assert got == {"s": 5.0, "e": 0.0}
+
+
+def test_approximate_lists_without_candidates(spark):
+    services = spark.createDataFrame([], "service string, clusters map<int,double>")
+    clients = spark.createDataFrame([("c", {0: 1.0})], "client string, clusters map<int,double>")
+    assert rec.approximate_lists(clients, "client", services).count() == 0

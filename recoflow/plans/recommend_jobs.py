@@ -60,7 +60,7 @@ def recommendation_json_documents(spark: SparkSession, tables_dir: str,
     """Every client's ranked list as ``{"result": [...]}``, written one per line."""
     out_dir = out_dir or work_dir(spark, "recommendation_json_documents")
     docs = rec.result_documents(recommend_all_clients(spark, tables_dir))
-    docs.write.mode("overwrite").json(f"{out_dir}/documents")
+    docs.write.mode("errorifexists").json(f"{out_dir}/documents")
     return spark.read.schema("client string, document string").json(f"{out_dir}/documents")
 
 
@@ -155,7 +155,7 @@ def serve_recommendation_requests(spark: SparkSession, tables_dir: str,
                               "request_id"), f"{out_dir}/quarantine")
     valid = parsed.where(F.col("status") == "ok").select("request_id", "client")
     responses = respond(valid, recommend_all_clients(spark, tables_dir))
-    responses.write.mode("overwrite").json(f"{out_dir}/responses")
+    responses.write.mode("errorifexists").json(f"{out_dir}/responses")
     return spark.read.schema("request_id bigint, client string, response string").json(f"{out_dir}/responses")
 
 

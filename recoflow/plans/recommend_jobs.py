@@ -237,3 +237,59 @@ def approx_recommend(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Da
     index of the service vectors instead of scoring every service."""
     services, clients, entries, last = _model(spark, tables_dir)
     return rec.approximate_recommend_lists(clients, services, entries, last, k)
+
+
+PARSE_RECOMMENDATION_REQUESTS_SQL = """
+  SELECT request_id, received_at,
+         CASE WHEN body IS NULL OR NOT json_valid(body) THEN NULL
+              WHEN json_type(body) <> 'OBJECT' THEN NULL
+              WHEN json_type(body, '$.user_id') = 'VARCHAR' THEN json_extract_string(body, '$.user_id')
+         END AS client,
+         CASE WHEN body IS NULL THEN 'null_body'
+              WHEN NOT json_valid(body) THEN 'malformed'
+              WHEN json_type(body) <> 'OBJECT' THEN 'malformed'
+              WHEN json_type(body, '$.user_id') IS NULL THEN 'missing'
+              WHEN json_type(body, '$.user_id') <> 'VARCHAR' THEN 'not_string'
+              ELSE 'ok' END AS status
+  FROM requests
+"""
+
+REQUESTS_PER_CLIENT_SQL = f"""
+  SELECT client, count(*) AS requests, min(received_at) AS first_at, max(received_at) AS last_at
+  FROM ({PARSE_RECOMMENDATION_REQUESTS_SQL}) WHERE status = 'ok' GROUP BY client
+"""
+
+
+def _profile_sql() -> str:
+    from recoflow.plans.model_jobs import LATEST_CLIENT_VECTORS_SQL
+    return f"""
+  WITH requested AS (SELECT DISTINCT client FROM ({PARSE_RECOMMENDATION_REQUESTS_SQL}) WHERE status = 'ok'),
+  cv AS ({LATEST_CLIENT_VECTORS_SQL}),
+  last AS (
+    SELECT client, service FROM (
+      SELECT h.client, h.service,
+             row_number() OVER (PARTITION BY h.client ORDER BY h.update_time DESC, h.service) AS rn
+      FROM history h
+      WHERE h.update_type = 'START' AND h.update_time IS NOT NULL AND h.client IS NOT NULL
+        AND h.service IN (SELECT service FROM service_vector))
+    WHERE rn = 1)
+  SELECT r.client, cv.clusters, last.service AS last_service
+  FROM requested r LEFT JOIN cv USING (client) LEFT JOIN last USING (client)
+"""
+
+
+REQUESTED_CLIENT_PROFILES_SQL = _profile_sql()
+
+COLD_CLIENTS_SQL = f"""
+  WITH seen_log AS (SELECT DISTINCT client FROM history WHERE client IS NOT NULL),
+  seen_req AS (SELECT DISTINCT client FROM ({PARSE_RECOMMENDATION_REQUESTS_SQL}) WHERE status = 'ok'),
+  candidates AS (
+    SELECT coalesce(l.client, r.client) AS client, l.client IS NOT NULL AS in_history,
+           r.client IS NOT NULL AS in_requests
+    FROM seen_log l FULL JOIN seen_req r ON l.client = r.client)
+  SELECT * FROM candidates c
+  WHERE c.client NOT IN (SELECT client FROM client_vector)
+    AND c.client NOT IN (SELECT client FROM history
+                         WHERE update_type = 'START' AND update_time IS NOT NULL AND client IS NOT NULL
+                           AND service IN (SELECT service FROM service_vector))
+"""

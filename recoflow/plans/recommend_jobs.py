@@ -167,14 +167,14 @@ def respond(valid_requests: DataFrame, lists: DataFrame) -> DataFrame:
                     F.coalesce(F.col("document"), F.lit(rec.EMPTY_RESULT)).alias("response")))
 
 
-def _scores_sql() -> str:
+def _scores_sql(history: str = "history") -> str:
     from recoflow.plans.model_jobs import (LAST_STARTED_SERVICE_VECTOR_SQL, LATEST_CLIENT_VECTORS_SQL,
                                            LATEST_MARKOV_ROWS_SQL, LATEST_SERVICE_VECTORS_SQL)
     return f"""
   sv AS ({LATEST_SERVICE_VECTORS_SQL}),
   cv AS ({LATEST_CLIENT_VECTORS_SQL}),
   mk AS ({LATEST_MARKOV_ROWS_SQL}),
-  last AS (SELECT client, service FROM ({LAST_STARTED_SERVICE_VECTOR_SQL})),
+  last AS (SELECT client, service FROM ({LAST_STARTED_SERVICE_VECTOR_SQL.replace("FROM history h", f"FROM {history} h")})),
   svrows AS (SELECT service, e.key AS k, e.value AS w
              FROM (SELECT service, unnest(map_entries(clusters)) AS e FROM sv)),
   svnorm AS (SELECT sv.service, coalesce(sum(r.w * r.w), 0) AS nn
@@ -293,3 +293,25 @@ COLD_CLIENTS_SQL = f"""
                          WHERE update_type = 'START' AND update_time IS NOT NULL AND client IS NOT NULL
                            AND service IN (SELECT service FROM service_vector))
 """
+
+
+RECOMMENDATION_HIT_RATE_SQL = f"""
+  WITH history_before AS (
+    SELECT * FROM history WHERE update_time <= TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+  {_scores_sql("history_before")},
+  merged AS (SELECT client, service, rate FROM short_scores
+             UNION ALL
+             SELECT client, service, rate FROM long_scores WHERE client NOT IN (SELECT client FROM last)),
+  lists AS (
+    SELECT client, rank, service FROM (
+      SELECT *, row_number() OVER (PARTITION BY client ORDER BY round(rate, 6), service) AS rank FROM merged)
+    WHERE rank <= 10),
+  later AS (
+    SELECT DISTINCT client, service FROM history
+    WHERE update_type = 'START' AND client IS NOT NULL AND service IS NOT NULL
+      AND update_time > TIMESTAMPTZ '2026-04-01 00:00:00+00')
+  SELECT l.client, count(*) AS later_starts, count(li.rank) AS hits, CAST(min(li.rank) AS INTEGER) AS best_rank
+  FROM later l LEFT JOIN lists li USING (client, service)
+  WHERE l.client IN (SELECT client FROM lists)
+  GROUP BY l.client
+"""

@@ -167,3 +167,56 @@ def markov_multi_step(spark: SparkSession, tables_dir: str, steps: int = MULTI_S
 def markov_stationary_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-run share of each cluster under the current transition matrix."""
     return vectors.stationary_distribution(snapshots.markov_entries(read_table(spark, tables_dir, "markov")))
+
+
+def _multi_step_sql(steps: int) -> str:
+    parts = [f"m AS ({LATEST_MARKOV_ROWS_SQL})",
+             "s0 AS (SELECT DISTINCT src, src AS dst, 1.0 AS weight FROM m)"]
+    for n in range(1, steps + 1):
+        parts.append(f"s{n} AS (SELECT w.src, m.dst, sum(w.weight * m.p) AS weight "
+                     f"FROM s{n - 1} w JOIN m ON m.src = w.dst GROUP BY w.src, m.dst)")
+    return "WITH " + ",\n  ".join(parts) + f"\nSELECT src, dst, weight FROM s{steps} WHERE weight <> 0"
+
+
+MARKOV_MULTI_STEP_SQL = _multi_step_sql(MULTI_STEPS)
+
+
+def _drift_sql(table: str, key: str) -> str:
+    return f"""
+  WITH versions AS (
+    SELECT DISTINCT {key}, update_date, list_sort(map_entries(coalesce(clusters, MAP {{}}))) AS entries
+    FROM {table} WHERE {key} IS NOT NULL AND update_date IS NOT NULL),
+  numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY update_date, entries) AS version,
+           count(*) OVER (PARTITION BY {key}) AS versions
+    FROM versions),
+  cells AS (
+    SELECT {key}, version, versions, update_date, e.key AS k, e.value AS w
+    FROM (SELECT *, unnest(CASE WHEN len(entries) = 0 THEN [NULL] ELSE entries END) AS e FROM numbered))
+"""
+
+
+SERVICE_VECTOR_DRIFT_SQL = f"""
+  {_drift_sql("service_vector", "service")},
+  oldest AS (SELECT service, k, w FROM cells WHERE version = 1 AND k IS NOT NULL),
+  newest AS (SELECT service, k, w FROM cells WHERE version = versions AND k IS NOT NULL)
+  SELECT n.service, n.versions,
+         coalesce((SELECT sqrt(sum((coalesce(o.w, 0) - coalesce(c.w, 0)) ** 2))
+                   FROM oldest o FULL JOIN newest c ON o.service = c.service AND o.k = c.k
+                   WHERE coalesce(o.service, c.service) = n.service), 0) AS drift
+  FROM (SELECT DISTINCT service, versions FROM numbered) n
+"""
+
+CLIENT_VECTOR_DRIFT_SQL = f"""
+  {_drift_sql("client_vector", "client")},
+  pairs AS (
+    SELECT cur.client, cur.version, cur.update_date, prev.update_date AS previous_date
+    FROM numbered cur JOIN numbered prev ON prev.client = cur.client AND prev.version = cur.version - 1)
+  SELECT p.client, p.update_date, p.previous_date, CAST(p.version AS INTEGER) AS version,
+         coalesce((SELECT sqrt(sum((coalesce(a.w, 0) - coalesce(b.w, 0)) ** 2))
+                   FROM (SELECT k, w FROM cells WHERE client = p.client AND version = p.version
+                         AND k IS NOT NULL) a
+                   FULL JOIN (SELECT k, w FROM cells WHERE client = p.client AND version = p.version - 1
+                              AND k IS NOT NULL) b ON a.k = b.k), 0) AS drift
+  FROM pairs p
+"""

@@ -150,3 +150,16 @@ def retrain_and_recommend(spark: SparkSession, tables_dir: str, k: int = 10) ->
     services = materialize(tr.to_maps(service_rows, "service", "clusters"))
     last = last_started_services(history, services)
     return recommend_lists(clients, services, markov_rows.select("src", "dst", "p"), last, k)
+
+
+START_TRANSITIONS_SQL = """
+  WITH starts AS (
+    SELECT DISTINCT client, service, update_time FROM history
+    WHERE update_type = 'START' AND client IS NOT NULL AND service IS NOT NULL AND update_time IS NOT NULL),
+  moves AS (
+    SELECT client, service AS from_service,
+           lead(service) OVER (PARTITION BY client ORDER BY update_time, service) AS to_service
+    FROM starts)
+  SELECT from_service, to_service, count(*) AS moves, count(DISTINCT client) AS clients
+  FROM moves WHERE to_service IS NOT NULL GROUP BY 1, 2
+"""

@@ -1,37 +1,38 @@
-"""Consecutive events per key, without sorting a whole key in one task."""
+"""Consecutive events per key, however many events one key has."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoflow.operators.tables import materialize
+
 
 def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str) -> DataFrame:
-    """(key, from_*, to_*) for each pair of consecutive events of a key.
+    """(key, from_time, from_<tie>, to_time, to_<tie>) for consecutive events of each key.
 
-    Events are ordered by (time_col, tie_col), which must be unique per key.
-    A key's events are split by UTC day: pairs inside a day come from a
-    window over (key, day), and each day's last event is paired with the
-    first event of the key's next day with events, from a window over one
-    row per (key, day). A key with very many events is thus spread over as
-    many tasks as it has days.
+    Events are ordered by (key, time_col, tie_col), which must be unique.
+    The events are range-partitioned on that order, so a key with a third of
+    all rows is cut into many partitions; each partition numbers its rows
+    and adds the row counts of the partitions before it, giving every event
+    its global position, and an equi-join of position g with g + 1 pairs
+    neighbours across partition boundaries too.
     """
-    dated = events.select(key, time_col, tie_col, F.to_date(time_col).alias("_day"))
-    inside = Window.partitionBy(key, "_day").orderBy(time_col, tie_col)
-    within = (dated
-              .withColumn("_next_t", F.lead(time_col).over(inside))
-              .withColumn("_next_s", F.lead(tie_col).over(inside))
-              .where(F.col("_next_t").isNotNull())
-              .select(key, F.col(time_col).alias("from_time"), F.col(tie_col).alias(f"from_{tie_col}"),
-                      F.col("_next_t").alias("to_time"), F.col("_next_s").alias(f"to_{tie_col}")))
-    ends = dated.groupBy(key, "_day").agg(
-        F.min(F.struct(time_col, tie_col)).alias("_first"),
-        F.max(F.struct(time_col, tie_col)).alias("_last"))
-    days = Window.partitionBy(key).orderBy("_day")
-    across = (ends.withColumn("_next", F.lead("_first").over(days))
-              .where(F.col("_next").isNotNull())
-              .select(key, F.col(f"_last.{time_col}").alias("from_time"),
-                      F.col(f"_last.{tie_col}").alias(f"from_{tie_col}"),
-                      F.col(f"_next.{time_col}").alias("to_time"),
-                      F.col(f"_next.{tie_col}").alias(f"to_{tie_col}")))
-    return within.unionByName(across)
+    spark = events.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [key, time_col, tie_col]
+    ordered = (events.select(*order).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = materialize(ordered.withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+    counts = ordered.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    placed = (ordered.join(F.broadcast(offsets), "_pid")
+              .select((F.col("_offset") + F.col("_local")).alias("_g"), *order))
+    current = placed.select("_g", key, F.col(time_col).alias("from_time"), F.col(tie_col).alias(f"from_{tie_col}"))
+    following = placed.select((F.col("_g") - 1).alias("_g"), F.col(key).alias("_next_key"),
+                              F.col(time_col).alias("to_time"), F.col(tie_col).alias(f"to_{tie_col}"))
+    return (current.join(following, "_g").where(F.col(key) == F.col("_next_key"))
+            .select(key, "from_time", f"from_{tie_col}", "to_time", f"to_{tie_col}"))

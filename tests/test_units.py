@@ -282,3 +282,17 @@ def test_request_parsing_agrees_with_python_json(spark, data_root, scale):
     got = {r["request_id"]: (r["client"], r["status"])
            for r in recommend_jobs.parse_recommendation_requests(spark, tables_dir).collect()}
     assert got == {rid: _python_request_status(body) for rid, body in bodies.items()}
+
+
+def test_consecutive_pairs_of_one_hot_key(spark):
+    rnd = random.Random(9)
+    rows = [("hot", f"s{i % 7}", at(i * 0.5)) for i in range(3000)]
+    rows += [(f"c{i}", "s1", at(rnd.randint(0, 100))) for i in range(50)]
+    df = spark.createDataFrame(rows, "client string, service string, update_time timestamp").repartition(5)
+    got = sorted((r["client"], r["from_time"], r["to_time"])
+                 for r in consecutive_pairs(df, "client", "update_time", "service").collect())
+    by_client = {}
+    for c, _, t in rows:
+        by_client.setdefault(c, []).append(t.replace(tzinfo=None))
+    expected = sorted((c, a, b) for c, ts in by_client.items() for a, b in zip(sorted(ts), sorted(ts)[1:]))
+    assert got == expected

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from recoflow.operators.tables import materialize
 
 
-def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str) -> DataFrame:
-    """(key, from_time, from_<tie>, to_time, to_<tie>) for consecutive events of each key.
+def global_positions(events: DataFrame, order: list[str], payload: list[str] | tuple = ()) -> DataFrame:
+    """(_g, *order, *payload): every row with its position 0, 1, ... in ``order``.
 
-    Events are ordered by (key, time_col, tie_col), which must be unique.
-    The events are range-partitioned on that order, so a key with a third of
-    all rows is cut into many partitions; each partition numbers its rows
-    and adds the row counts of the partitions before it, giving every event
-    its global position, and an equi-join of position g with g + 1 pairs
-    neighbours across partition boundaries too.
+    Rows are range-partitioned on ``order``, so a key with a third of all
+    rows is cut into many partitions; each partition numbers its own rows
+    and adds the row counts of the partitions before it (a table of one row
+    per partition).
     """
     spark = events.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [key, time_col, tie_col]
-    ordered = (events.select(*order).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = (events.select(*order, *payload).repartitionByRange(parts, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = materialize(ordered.withColumn(
@@ -29,8 +26,19 @@ def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str)
     counts = ordered.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = (ordered.join(F.broadcast(offsets), "_pid")
-              .select((F.col("_offset") + F.col("_local")).alias("_g"), *order))
+    return (ordered.join(F.broadcast(offsets), "_pid")
+            .select((F.col("_offset") + F.col("_local")).alias("_g"), *order, *payload))
+
+
+def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str) -> DataFrame:
+    """(key, from_time, from_<tie>, to_time, to_<tie>) for consecutive events of each key.
+
+    Events are ordered by (key, time_col, tie_col), which must be unique.
+    With every event at its global position (see ``global_positions``), an
+    equi-join of position g with g + 1 pairs neighbours, across partition
+    boundaries too.
+    """
+    placed = global_positions(events, [key, time_col, tie_col])
     current = placed.select("_g", key, F.col(time_col).alias("from_time"), F.col(tie_col).alias(f"from_{tie_col}"))
     following = placed.select((F.col("_g") - 1).alias("_g"), F.col(key).alias("_next_key"),
                               F.col(time_col).alias("to_time"), F.col(tie_col).alias(f"to_{tie_col}"))

@@ -10,10 +10,11 @@ tolerates a key with very many versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoflow.functions.vectors import or_empty, sorted_entries, sparse_distance, weight_sum
+from recoflow.operators.sequences import global_positions
 from recoflow.operators.subscriptions import START
 
 
@@ -84,18 +85,21 @@ def _distinct_versions(df: DataFrame, key: str, map_col: str) -> DataFrame:
 def client_vector_drift(client_vector: DataFrame) -> DataFrame:
     """Distance moved by each client vector from one version to the next.
 
-    A client has few versions, so ordering them per client is cheap.
+    Versions are numbered through their global position in (client,
+    update_date, entries) order, so a client with very many versions is
+    spread over many partitions rather than sorted in one task.
     """
     versions = _distinct_versions(client_vector, "client", "clusters")
-    order = Window.partitionBy("client").orderBy("update_date", "entries")
-    steps = (versions
-             .withColumn("version", F.row_number().over(order))
-             .withColumn("previous_date", F.lag("update_date").over(order))
-             .withColumn("previous", F.lag("m").over(order)))
-    return (steps.where(F.col("version") > 1)
-            .select("client", "update_date", "previous_date",
-                    sparse_distance(F.col("m"), F.col("previous")).alias("drift"),
-                    F.col("version").cast("int").alias("version")))
+    placed = global_positions(versions, ["client", "update_date", "entries"], ["m"])
+    first = placed.groupBy("client").agg(F.min("_g").alias("_first"))
+    following = placed.select((F.col("_g") - 1).alias("_g"), F.col("client").alias("_next_client"),
+                              F.col("update_date").alias("_next_date"), F.col("m").alias("_next_m"))
+    steps = (placed.join(following, "_g").where(F.col("client") == F.col("_next_client"))
+             .join(first, "client"))
+    return steps.select(
+        "client", F.col("_next_date").alias("update_date"), F.col("update_date").alias("previous_date"),
+        sparse_distance(F.col("_next_m"), F.col("m")).alias("drift"),
+        (F.col("_g") - F.col("_first") + 2).cast("int").alias("version"))
 
 
 def service_vector_drift(service_vector: DataFrame) -> DataFrame:

@@ -47,11 +47,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex has at most one edge and no edge ends at a vertex that has one."""
-    sources = edges.select(F.col("u").alias("v")).distinct()
-    if edges.join(sources, "v", "left_semi").limit(1).count() > 0:
-        return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every vertex has at most one edge and no edge ends at a vertex that has one.
+
+    One aggregate over both ends of every edge, combined map-side, so a
+    vertex with many edges is counted before the shuffle.
+    """
+    ends = (edges.select(F.col("u").alias("x"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+            .unionByName(edges.select(F.col("v").alias("x"), F.lit(0).alias("out"), F.lit(1).alias("into"))))
+    degrees = ends.groupBy("x").agg(F.sum("out").alias("out"), F.sum("into").alias("into"))
+    broken = degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -213,12 +218,8 @@ def _reduced_core_edges(locations: DataFrame, core: DataFrame, pairs: DataFrame,
     return stars.unionByName(links)
 
 
-def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[DataFrame, DataFrame]:
-    """DBSCAN of (point_id, p1, p2) with the Euclidean metric.
-
-    Returns ``(labels, status)``: labels (point_id, cluster) and status
-    (point_id, neighbours, role) for every point with both coordinates.
-    """
+def _point_neighbourhoods(points: DataFrame, eps: float, min_samples: int):
+    """Locations, their neighbour pairs, core set, border links and roles."""
     locations, pairs = point_neighbours(points, eps)
     pairs = materialize(pairs)
     weights = locations.select(F.col("loc").alias("b"), F.col("weight").alias("wb"))
@@ -229,22 +230,47 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[Data
                 .alias("neighbours"))
         .withColumn("core", F.col("neighbours") >= min_samples))
     core = status.where("core").select(F.col("loc").alias("vertex"))
-    core_edges = _reduced_core_edges(locations, core, pairs, eps)
     non_core = status.where(~F.col("core")).select(F.col("loc").alias("a"))
     border_links = (pairs.join(non_core, "a", "left_semi")
                     .join(core.withColumnRenamed("vertex", "b"), "b", "left_semi")
                     .select(F.col("a").alias("vertex"), F.col("b").alias("core")))
-    loc_labels = assign_labels(core, core_edges, border_links,
-                               status.select(F.col("loc").alias("vertex")))
     has_core_neighbour = border_links.select(F.col("vertex").alias("loc")).distinct().withColumn("touch", F.lit(True))
     roles = (status.join(has_core_neighbour, "loc", "left")
              .select("loc", "neighbours",
                      F.when(F.col("core"), "core").when(F.col("touch"), "border").otherwise("noise")
                      .alias("role")))
+    return locations, pairs, status, core, border_links, roles
+
+
+def _per_point(points: DataFrame, locations: DataFrame, by_location: DataFrame) -> DataFrame:
+    """Spread per-location rows (keyed by ``loc``) back to every point at that location."""
     located = (points.where(F.col("p1").isNotNull() & F.col("p2").isNotNull())
                .join(locations.select("loc", "p1", "p2"), ["p1", "p2"]))
-    labels = located.join(loc_labels.withColumnRenamed("vertex", "loc"), "loc").select("point_id", "cluster")
-    point_status = located.join(roles, "loc").select("point_id", "neighbours", "role")
+    return located.join(by_location, "loc")
+
+
+def point_roles(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
+    """(point_id, neighbours, role) of every point with both coordinates.
+
+    Role is core, border (not core, with a core neighbour) or noise. Needs no
+    connected components, so it stops before the labelling.
+    """
+    locations, _, _, _, _, roles = _point_neighbourhoods(points, eps, min_samples)
+    return _per_point(points, locations, roles).select("point_id", "neighbours", "role")
+
+
+def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[DataFrame, DataFrame]:
+    """DBSCAN of (point_id, p1, p2) with the Euclidean metric.
+
+    Returns ``(labels, status)``: labels (point_id, cluster) and status
+    (point_id, neighbours, role) for every point with both coordinates.
+    """
+    locations, pairs, status, core, border_links, roles = _point_neighbourhoods(points, eps, min_samples)
+    core_edges = _reduced_core_edges(locations, core, pairs, eps)
+    loc_labels = assign_labels(core, core_edges, border_links,
+                               status.select(F.col("loc").alias("vertex")))
+    labels = _per_point(points, locations, loc_labels.withColumnRenamed("vertex", "loc")).select("point_id", "cluster")
+    point_status = _per_point(points, locations, roles).select("point_id", "neighbours", "role")
     return labels, point_status
 
 

@@ -9,10 +9,11 @@ of executors, and gives the optimizer exact sizes for the next joins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 from recoflow.session import checkpoint_root
 
 # Rows a broadcast side may hold. Catalog-sized tables (at most a few
@@ -21,9 +22,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back (reliable checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    One job computes the table once; ``Dataset.checkpoint`` would compute it
+    twice (its eager count, then again to write the checkpoint files). The
+    read keeps the written schema, so no footer has to be inferred.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/recoflow-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoflow.functions.vectors import dense_over, text_to_vector
-from recoflow.session import checkpoint_root
+from recoflow.operators.tables import materialize
 
 # Cluster ids of the model tables: noise (-1) and clusters 0 to 7.
 MODEL_CLUSTERS = (-1, 0, 1, 2, 3, 4, 5, 6, 7)
@@ -78,8 +78,6 @@ def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
     taken exactly to step ``max_steps`` through the binary digits of
     ``max_steps``.
     """
-    spark = entries.sparkSession
-    checkpoint_root(spark)
     clusters = (entries.select(F.col("src").alias("c"))
                 .union(entries.select(F.col("dst").alias("c"))).distinct())
     totals = entries.groupBy("src").agg(F.sum("p").alias("total"))
@@ -89,10 +87,10 @@ def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
     have_row = rows.select("src").distinct()
     loops = (clusters.join(have_row, clusters["c"] == have_row["src"], "left_anti")
              .select(F.col("c").alias("src"), F.col("c").alias("dst"), F.lit(1.0).alias("p")))
-    matrix = rows.union(loops).checkpoint()
+    matrix = materialize(rows.union(loops))
     n = clusters.count()
-    start = clusters.select(F.lit(0).alias("k"), F.col("c").alias("cluster"),
-                            F.lit(1.0 / max(n, 1)).alias("weight")).checkpoint()
+    start = materialize(clusters.select(F.lit(0).alias("k"), F.col("c").alias("cluster"),
+                                        F.lit(1.0 / max(n, 1)).alias("weight")))
 
     def finish(v: DataFrame) -> DataFrame:
         return (clusters.join(v.select(F.col("cluster").alias("c"), "weight"), "c", "left")
@@ -100,12 +98,12 @@ def stationary_distribution(entries: DataFrame, tolerance: float = 1e-12,
                         F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight")))
 
     def step(v: DataFrame, m: DataFrame) -> DataFrame:
-        return markov_step(v, "k", m).checkpoint()
+        return materialize(markov_step(v, "k", m))
 
     def square(m: DataFrame) -> DataFrame:
-        return (m.alias("x").join(m.alias("y"), F.col("x.dst") == F.col("y.src"))
-                .groupBy(F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
-                .agg(F.sum(F.col("x.p") * F.col("y.p")).alias("p"))).checkpoint()
+        return materialize(m.alias("x").join(m.alias("y"), F.col("x.dst") == F.col("y.src"))
+                           .groupBy(F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
+                           .agg(F.sum(F.col("x.p") * F.col("y.p")).alias("p")))
 
     def max_change(a: DataFrame, b: DataFrame) -> float:
         joined = a.alias("a").join(b.alias("b"), ["k", "cluster"], "full")

@@ -39,8 +39,7 @@ def dbscan_points(spark: SparkSession, tables_dir: str, eps: float = POINTS_EPS,
 def point_core_status(spark: SparkSession, tables_dir: str, eps: float = POINTS_EPS,
                       min_samples: int = POINTS_MIN_SAMPLES) -> DataFrame:
     """Neighbour count and core, border or noise role of every point."""
-    _, status = clustering.dbscan_points(_points(spark, tables_dir), eps, min_samples)
-    return status
+    return clustering.point_roles(_points(spark, tables_dir), eps, min_samples)
 
 
 def point_cluster_legend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ order:
 Components use the alternating large-star / small-star contraction of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round is a pair of joins and aggregates, and each round's edge table is
-checkpointed to keep lineage short.
+written under the checkpoint folder and read back to keep lineage short.
 """
 
 from __future__ import annotations

@@ -102,8 +102,8 @@ def model_tables(history: DataFrame, service: DataFrame):
 def publish_model_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            run_time: dt.datetime | None = None) -> DataFrame:
     """Train, then append labels, client vectors, service vectors and the Markov
-    matrix, all dated ``run_time``; publishing the same date again replaces that
-    version instead of adding rows.
+    matrix, all dated ``run_time``; publishing the same date again keeps the
+    committed version and adds no rows.
 
     Returns one row per written entry: (target, key, cluster, weight, update_date).
     """

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from recoflow.operators.clustering import connected_components, dbscan_points
+from recoflow.operators.clustering import connected_components, dbscan_points, point_roles
 from recoflow.operators.similarity import service_sizes, shared_clients
 from recoflow.operators.clustering import dbscan_services
 from recoflow.operators.subscriptions import active_catalog_pairs
@@ -64,6 +64,29 @@ def test_points_match_sequential_dbscan(spark, seed):
         assert _labels(labels, "point_id") == expected
 
 
+@pytest.mark.parametrize("seed", [11, 12])
+def test_point_roles_match_brute_force(spark, seed):
+    rng = np.random.default_rng(seed)
+    blob = rng.normal((0.4, 0.4), 0.03, size=(80, 2))
+    xy = np.round(np.concatenate([blob, rng.uniform(0, 1, size=(30, 2)), blob[:15]]), 3)
+    ids = rng.permutation(len(xy)) * 2 + 1
+    rows = [(int(i), float(x), float(y)) for i, (x, y) in zip(ids, xy)]
+    rows.append((9_999, 0.5, None))
+    points = spark.createDataFrame(rows, schemas.POINTS)
+    eps, min_samples = 0.04, 6
+    within = point_distances(xy) <= eps
+    counts = within.sum(axis=1)
+    core = counts >= min_samples
+    expected = {}
+    for pos, pid in enumerate(ids):
+        role = "core" if core[pos] else ("border" if (within[pos] & core).any() else "noise")
+        expected[int(pid)] = (int(counts[pos]), role)
+    got = {r["point_id"]: (r["neighbours"], r["role"]) for r in point_roles(points, eps, min_samples).collect()}
+    assert got == expected
+    _, status = dbscan_points(points, eps, min_samples)
+    assert {r["point_id"]: (r["neighbours"], r["role"]) for r in status.collect()} == expected
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_point_table_matches_sequential_dbscan(spark, data_root, scale):
     tables_dir = f"{data_root}/{scale}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recoflow.functions.text import request_client
 from recoflow.operators import recommend as rec
 from recoflow.operators import snapshots
+from recoflow.operators.tables import materialize
 from recoflow.session import work_dir
 from recoflow.sources.sinks import write_table
 from recoflow.sources.tables import read_table
@@ -153,12 +154,28 @@ def serve_recommendation_requests(spark: SparkSession, tables_dir: str,
     parsed = parsed_requests(requests)
     write_table(requests.join(parsed.where(F.col("status") != "ok").select("request_id", "status"),
                               "request_id"), f"{out_dir}/quarantine")
-    valid = parsed.where(F.col("status") == "ok").select("request_id", "client")
-    responses = respond(valid, recommend_all_clients(spark, tables_dir))
+    valid = materialize(parsed.where(F.col("status") == "ok").select("request_id", "client"))
+    responses = respond(valid, lists_for_clients(spark, tables_dir, valid.select("client").distinct()))
     responses.write.mode("errorifexists").json(f"{out_dir}/responses")
     return spark.read.schema("request_id bigint, client string, response string").json(f"{out_dir}/responses")
 
 
+def lists_for_clients(spark: SparkSession, tables_dir: str, wanted: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ranked lists of the clients in ``wanted`` (column ``client``) only.
+
+    The log and the client vectors are cut to those clients before the
+    newest versions, last starts and scores are computed, so the work grows
+    with the requested clients, not with every client.
+    """
+    history = read_table(spark, tables_dir, "history").join(wanted, "client", "left_semi")
+    client_vector = read_table(spark, tables_dir, "client_vector").join(wanted, "client", "left_semi")
+    services = snapshots.latest_service_vectors(read_table(spark, tables_dir, "service_vector"))
+    clients = snapshots.latest_client_vectors(client_vector)
+    entries = snapshots.markov_entries(read_table(spark, tables_dir, "markov"))
+    last = snapshots.last_started_services(history, services)
+    return rec.recommend_lists(clients, services, entries, last, k)
+
+
 def respond(valid_requests: DataFrame, lists: DataFrame) -> DataFrame:
     """(request_id, client, response) for requests with a client id."""
     docs = rec.result_documents(lists.join(valid_requests.select("client").distinct(), "client", "left_semi"))

@@ -42,3 +42,15 @@ def test_responses_follow_requests(spark, data_root, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "s" / "quarantine")).collect()
     assert {q["request_id"] for q in quarantined} == {rid for rid, (_, st) in statuses.items() if st != "ok"}
     assert all(q["status"] != "ok" for q in quarantined)
+
+
+def test_lists_for_requested_clients_equal_the_full_lists(spark, data_root):
+    tables_dir = f"{data_root}/odd"
+    full = recommend_jobs.recommend_all_clients(spark, tables_dir)
+    some = sorted({r["client"] for r in full.select("client").distinct().collect()})[::3]
+    # One id no table holds, made up for the test.
+    wanted = spark.createDataFrame([(c,) for c in some + ["not-a-known-client"]], "client string")
+    got = recommend_jobs.lists_for_clients(spark, tables_dir, wanted).collect()
+    expected = [r for r in full.collect() if r["client"] in set(some)]
+    assert sorted(map(tuple, got), key=lambda t: t[:2]) == sorted(map(tuple, expected), key=lambda t: t[:2])
+    assert {r["client"] for r in got} == set(some)

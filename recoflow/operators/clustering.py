@@ -97,7 +97,16 @@ def assign_labels(core: DataFrame, core_edges: DataFrame, border_links: DataFram
     ``border_links``: (vertex, core) for non-core points and their core
     neighbours; ``all_ids``: (vertex) of every point. Returns (vertex, cluster).
     """
-    components = connected_components(core, core_edges)
+    return labels_from_core_components(connected_components(core, core_edges), border_links, all_ids)
+
+
+def labels_from_core_components(components: DataFrame, border_links: DataFrame,
+                                all_ids: DataFrame) -> DataFrame:
+    """(vertex, cluster) from (vertex, component) of every core point.
+
+    Clusters are numbered by their smallest core id; a non-core point takes
+    the lowest cluster among its core neighbours, else -1.
+    """
     core_labels = materialize(label_from_components(components))
     border = (border_links.join(core_labels.select(F.col("vertex").alias("core"), "cluster"), "core")
               .groupBy("vertex").agg(F.min("cluster").alias("cluster")))
@@ -195,27 +204,32 @@ def point_neighbours(points: DataFrame, eps: float) -> tuple[DataFrame, DataFram
     return locations.select("loc", "p1", "p2", "weight"), pairs
 
 
-def _reduced_core_edges(locations: DataFrame, core: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
-    """Edges among core locations with the same components as all their neighbour pairs.
+def _core_location_components(locations: DataFrame, core: DataFrame, pairs: DataFrame,
+                              eps: float) -> DataFrame:
+    """(vertex, component) of every core location, component its smallest core location.
 
     Two locations in one square of side just under ``eps / sqrt(2)`` are
-    within eps of each other, so the core locations of a square are linked
-    as a star around its smallest one; two squares holding a core pair
-    within eps are linked once, between their stars' centres.
+    within eps of each other, so the core locations of a square form one
+    clique; the square is represented by its smallest core location (its
+    centre). Components are found on the graph of centres, with one edge
+    for each two squares holding a core pair within eps, and every core
+    location takes its centre's component. The smallest centre of a
+    component is also its smallest core location.
     """
     side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-9)
     squares = (locations.join(core.withColumnRenamed("vertex", "loc"), "loc", "left_semi")
                .select("loc", F.floor(F.col("p1") / side).alias("sx"), F.floor(F.col("p2") / side).alias("sy")))
-    squares = materialize(squares)
     centres = squares.groupBy("sx", "sy").agg(F.min("loc").alias("centre"))
-    placed = squares.join(centres, ["sx", "sy"]).select("loc", "centre")
-    stars = placed.where(F.col("loc") != F.col("centre")).select(F.col("loc").alias("u"), F.col("centre").alias("v"))
+    placed = materialize(squares.join(centres, ["sx", "sy"]).select("loc", "centre"))
     a_side = placed.select(F.col("loc").alias("a"), F.col("centre").alias("ca"))
     b_side = placed.select(F.col("loc").alias("b"), F.col("centre").alias("cb"))
     links = (pairs.where(F.col("a") < F.col("b")).join(a_side, "a").join(b_side, "b")
              .where(F.col("ca") != F.col("cb"))
              .select(F.least("ca", "cb").alias("u"), F.greatest("ca", "cb").alias("v")).distinct())
-    return stars.unionByName(links)
+    centre_ids = placed.select(F.col("centre").alias("vertex")).distinct()
+    centre_components = connected_components(centre_ids, links)
+    return (placed.join(centre_components.withColumnRenamed("vertex", "centre"), "centre")
+            .select(F.col("loc").alias("vertex"), "component"))
 
 
 def _point_neighbourhoods(points: DataFrame, eps: float, min_samples: int):
@@ -266,9 +280,9 @@ def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[Data
     (point_id, neighbours, role) for every point with both coordinates.
     """
     locations, pairs, status, core, border_links, roles = _point_neighbourhoods(points, eps, min_samples)
-    core_edges = _reduced_core_edges(locations, core, pairs, eps)
-    loc_labels = assign_labels(core, core_edges, border_links,
-                               status.select(F.col("loc").alias("vertex")))
+    components = _core_location_components(locations, core, pairs, eps)
+    loc_labels = labels_from_core_components(components, border_links,
+                                             status.select(F.col("loc").alias("vertex")))
     labels = _per_point(points, locations, loc_labels.withColumnRenamed("vertex", "loc")).select("point_id", "cluster")
     point_status = _per_point(points, locations, roles).select("point_id", "neighbours", "role")
     return labels, point_status

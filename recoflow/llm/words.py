@@ -139,3 +139,19 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
             word = np.where(k < length, word, np.uint64(0))
         total = total * np.uint64(_BASE) + word
     return mix(total + length.astype(np.uint64)), out_first
+
+
+def distinct_per_text(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first) with each text's values sorted and each value once."""
+    hashes = hashes.copy()
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        hashes[a:b].sort()
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[first[:-1][first[:-1] < len(hashes)]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
+
+
+def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first): the set of word shingles of each text; see ``shingle_hashes``."""
+    return distinct_per_text(*shingle_hashes(split_words(column), size))

@@ -25,8 +25,19 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20250101).integers(0, 1 << 64, 256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+
+
+def _bytes(*values: int) -> np.ndarray:
+    table = np.zeros(256, dtype=bool)
+    table[list(values)] = True
+    return table
+
+
+# What may stand between words: white space, or any ASCII sign that is no letter or digit.
+SPACE = _bytes(32, 9, 10, 11, 12, 13)
+SIGNS = _bytes(*(b for b in range(128) if not chr(b).isalnum()))
+# What stands between lines.
+LINE_BREAK = _bytes(10)
 
 
 class Words(NamedTuple):
@@ -71,7 +82,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a text column; null counts as empty."""
-    column = column.fill_null("") if column.null_count else column
+    column = column.fill_null(b"" if pa.types.is_binary(column.type) else "") if column.null_count else column
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     wide = pa.types.is_large_string(column.type)
@@ -93,12 +104,12 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int
         start = end
 
 
-def split_words(column: pa.Array, keep_case: bool = False) -> Words:
-    """Find and hash all words of all texts of a column."""
+def split_words(column: pa.Array, keep_case: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Find and hash all words of all texts of a column; ``gaps`` tells which bytes separate words."""
     data, offsets = text_buffers(column)
     n = len(data)
     inside = np.zeros(n + 1, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:n])
+    np.logical_not(gaps[data], out=inside[:n])
     begins = inside[:n].copy()
     begins[1:] &= ~inside[:n - 1] if n else begins[1:]
     edges = offsets[1:-1]

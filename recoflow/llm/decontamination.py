@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoflow.llm.rows import text_hash
 from recoflow.llm.words import chunks, shingle_sets
 from recoflow.operators.tables import materialize
 
@@ -78,7 +79,7 @@ class ItemSearch:
 
 def leaked_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
                  percent: int = HELD_PERCENT) -> DataFrame:
-    """One row per document and item it holds: doc_id, item_id, shingles_held, item_shingles.
+    """One row per document and item it holds: doc_id, text_hash, item_id, shingles_held, item_shingles.
 
     Null and empty texts hold nothing and are found nowhere. An item of fewer
     than ``shingle_words`` words is found only where it is the whole document.
@@ -100,18 +101,19 @@ def leaked_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE
                 for a, b in chunks(batch.column("text")):
                     hits = list(search.find(*shingle_sets(batch.column("text").slice(a, b - a), shingle_words)))
                     yield pa.record_batch(
-                        [batch.column("doc_id").take(pa.array([a + t for t, _, _ in hits], pa.int64())),
+                        [*(batch.column(name).take(pa.array([a + t for t, _, _ in hits], pa.int64()))
+                           for name in ("doc_id", "text_hash")),
                          pa.array([ids[i] for _, i, _ in hits], pa.int64()),
                          pa.array([n for _, _, n in hits], pa.int64()),
                          pa.array([len(shared.value[i]) for _, i, _ in hits], pa.int64())],
-                        names=["doc_id", "item_id", "shingles_held", "item_shingles"])
+                        names=["doc_id", "text_hash", "item_id", "shingles_held", "item_shingles"])
 
-        found.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            run, "doc_id long, item_id long, shingles_held long, item_shingles long"))
+        found.append(docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text").mapInArrow(
+            run, "doc_id long, text_hash long, item_id long, shingles_held long, item_shingles long"))
     return reduce(DataFrame.unionByName, found)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold items of the benchmark, with the items."""
     return leaked_items(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                        spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+                        spark.read.parquet(f"{tables_dir}/benchmark.parquet")).drop("text_hash")

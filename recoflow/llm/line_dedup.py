@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoflow.llm.rows import text_hash
 from recoflow.llm.words import LINE_BREAK, chunks, mix, split_words, text_buffers
 from recoflow.operators.tables import materialize
 
@@ -76,14 +77,14 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
     null. Documents of fewer lines than a window are left as they are. Rows that
     repeat an id and a text count as one document.
     """
-    keyed = docs.drop("lines_dropped").withColumn("text_hash", F.xxhash64("text"))
+    keyed = docs.drop("lines_dropped", "text_hash").withColumn("text_hash", text_hash())
     found = repeated_lines(keyed.select(F.col("doc_id").cast("long"), "text_hash", "text"), window).select(
         F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "repeated")
     joined = keyed.join(found, keyed["doc_id"].eqNullSafe(found["of_id"]) & (keyed["text_hash"] == found["of_hash"]), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i)), "\n")
     return (joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(left))
             .withColumn("lines_dropped", F.coalesce(F.size("repeated"), F.lit(0)))
-            .select(*[c for c in docs.columns if c != "lines_dropped"], "lines_dropped"))
+            .select(*[c for c in keyed.columns if c != "text_hash"], "lines_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoflow.llm.rows import text_hash
 from recoflow.llm.words import chunks, mix, shingle_sets
 from recoflow.operators.clustering import connected_components
 from recoflow.operators.tables import materialize
@@ -73,7 +74,7 @@ def _set_keys(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, ref, n, k1, k2, bands, sketch) of every document.
+    """(doc_id, text_hash, ref, n, k1, k2, bands, sketch) of every document.
 
     ``ref`` finds the document's text again: its id, or a hash of the text
     where the id is null. bands and sketch are null for texts without words.
@@ -89,17 +90,18 @@ def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
                     full = n > 0
                     bands[full], sketches[full] = _signatures(hashes, np.append(first[:-1][full], len(hashes)))
                 yield pa.record_batch(
-                    [rows.column("doc_id"), rows.column("ref"), pa.array(n, pa.int64()),
+                    [rows.column("doc_id"), rows.column("text_hash"), rows.column("ref"), pa.array(n, pa.int64()),
                      *map(pa.array, _set_keys(hashes, first)), _rows(bands), _rows(sketches)],
-                    names=["doc_id", "ref", "n", "k1", "k2", "bands", "sketch"])
+                    names=["doc_id", "text_hash", "ref", "n", "k1", "k2", "bands", "sketch"])
 
-    return (_with_ref(docs).mapInArrow(run, "doc_id long, ref long, n long, k1 long, k2 long, "
+    return (_with_ref(docs).mapInArrow(run, "doc_id long, text_hash long, ref long, n long, k1 long, k2 long, "
                                             "bands array<long>, sketch array<long>"))
 
 
 def _with_ref(docs: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
-    return docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64("text")).alias("ref"), "text")
+    return docs.select(doc_id.alias("doc_id"), text_hash().alias("text_hash"),
+                       F.coalesce(doc_id, text_hash()).alias("ref"), "text")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -196,7 +198,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     """Group documents whose shingle sets are linked, directly or through others.
 
     One row per document: doc_id, n_shingles, component_id (the smallest id of
-    the group) and kept, true for the document with that id. Null and empty
+    the group), text_hash, and kept, true for the document with that id. Null and empty
     texts link with nothing. A null id comes after all others. Rows that repeat
     an id and a text count as one document and are kept or dropped together.
     """
@@ -218,12 +220,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     grouped = labels.join(merged, "component").join(nodes.select("node", "doc_id", "k1", "k2"), "node")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     groups = materialize(grouped.join(smallest, "group").select("k1", "k2", "component_id"))
-    alone = sketches.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    alone = sketches.where("n = 0").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_hash")
     return (sketches.where("n > 0").join(groups, ["k1", "k2"])
-            .select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(alone)
+            .select("doc_id", F.col("n").alias("n_shingles"), "component_id", "text_hash").unionByName(alone)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by runs of four words."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4)
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4).drop("text_hash")

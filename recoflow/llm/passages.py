@@ -225,7 +225,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     doc_id, start and stop (bytes of the UTF-8 text), words, source_ids (the
     documents it was matched with; the document itself if it repeats itself). Of
     all places that share a passage one is the source and has no row of its own.
-    Null and short texts have no passages. Rows that repeat an id and a text
+    Null and short texts have no passages, nor is one word over and over a passage. Rows that repeat an id and a text
     count as one document.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))

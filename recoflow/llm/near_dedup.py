@@ -38,8 +38,8 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
-# Shingles whose sets are compared in one task at a time, about 4 MB.
-BLOCK_SHINGLES = 500_000
+# Shingles of the sets of a block, about 1 MB.
+BLOCK_SHINGLES = 100_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 64, SAMPLES, dtype=np.uint64) | np.uint64(1)
 
@@ -140,17 +140,13 @@ def _is_similar(a: Column, b: Column, percent: int) -> Column:
     return common * 100 >= (F.size(a["shingles"]) + F.size(b["shingles"]) - common) * percent
 
 
-def _links_to_first(shared: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int,
-                    percent: int) -> DataFrame:
+def _links_to_first(shared: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (u, v) of the sets of each bucket with the bucket's first one."""
     about = nodes.select("node", F.struct("n", "sketch").alias("about"))
     pairs = shared.where("node <> first").select("node", "first").distinct()
     pairs = (pairs.join(about, "node").withColumnRenamed("about", "a")
              .join(about.select(F.col("node").alias("first"), F.col("about").alias("b")), "first"))
     pairs = materialize(pairs.where(_may_be_similar(F.col("a"), F.col("b"), percent)).select("node", "first"))
-    needed = pairs.select("node").unionByName(pairs.select(F.col("first").alias("node"))).distinct()
-    sets = materialize(_full_sets(docs, materialize(nodes.join(needed, "node").select("node", "ref", "k1", "k2")),
-                                  shingle_words))
     full = sets.select("node", F.struct("shingles").alias("a"))
     confirmed = pairs.join(full, "node").join(
         sets.select(F.col("node").alias("first"), F.struct("shingles").alias("b")), "first")
@@ -158,15 +154,18 @@ def _links_to_first(shared: DataFrame, nodes: DataFrame, docs: DataFrame, shingl
         F.col("node").alias("u"), F.col("first").alias("v"))
 
 
-def _links_left(shared: DataFrame, labels: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int,
-                percent: int) -> DataFrame:
+def _links_left(shared: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) between components that share a bucket but no link yet."""
     members = materialize(shared.select("band", "node").join(labels, "node")
                           .join(nodes.select("node", "n", "sketch"), "node"))
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("m"), F.sum("n").alias("n"))
+    parts = members.groupBy("band", "component").agg(
+        F.count("*").alias("m"), F.sum("n").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"))
     mixed = parts.groupBy("band").agg(
         F.max(F.struct("m", "component"))["component"].alias("main"), F.count("*").alias("parts"),
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")).where("parts > 1").drop("parts")
+        F.sum("m").alias("m"), F.sum("n").alias("n"), F.bit_xor("x").alias("x")).where("parts > 1")
+    # Similar sets meet in several buckets; of buckets with the same members one is enough.
+    mixed = mixed.groupBy("x", "m", "n").agg(F.min(F.struct("band", "main")).alias("one")).select(
+        "one.band", "one.main", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     members = materialize(members)
     visitors = (members.where("component <> main")
@@ -182,9 +181,6 @@ def _links_left(shared: DataFrame, labels: DataFrame, nodes: DataFrame, docs: Da
                               .select("band", "block", "a"))
     open_blocks = open_visits.select("band", "block").distinct()
     members = materialize(members.join(open_blocks, ["band", "block"], "left_semi"))
-    needed = members.select("node").unionByName(open_visits.select("a.node")).distinct()
-    sets = materialize(_full_sets(docs, materialize(nodes.join(needed, "node").select("node", "ref", "k1", "k2")),
-                                  shingle_words))
     homes = members.join(sets, "node").groupBy("band", "block").agg(
         F.collect_list(F.struct("component", "n", "sketch", "shingles")).alias("homes"))
     visits = open_visits.withColumn("node", F.col("a.node")).join(
@@ -211,10 +207,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     firsts = materialize(bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("m"))
                          .where("m > 1").drop("m"))
     shared = materialize(bands.join(firsts, "band"))
-    links = materialize(_links_to_first(shared, nodes, docs, shingle_words, percent))
+    met = materialize(nodes.join(shared.select("node").distinct(), "node").select("node", "ref", "k1", "k2"))
+    sets = materialize(_full_sets(docs, met, shingle_words))
+    links = materialize(_links_to_first(shared, nodes, sets, percent))
     labels = materialize(connected_components(nodes.select(F.col("node").alias("vertex")), links)
                          .withColumnRenamed("vertex", "node"))
-    more = materialize(_links_left(shared, labels, nodes, docs, shingle_words, percent))
+    more = materialize(_links_left(shared, labels, nodes, sets, percent))
     merged = connected_components(labels.select(F.col("component").alias("vertex")), more).select(
         F.col("vertex").alias("component"), F.col("component").alias("group"))
     grouped = labels.join(merged, "component").join(nodes.select("node", "doc_id", "k1", "k2"), "node")

@@ -18,7 +18,8 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recoflow.llm.words import chunks, split_words
+from recoflow.llm.words import chunks, split_words, text_buffers
 from recoflow.operators.tables import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -35,19 +36,25 @@ WINDOW_SEQUENCES = 64
 END_ID = 1
 # Queues with a place of their own; smaller sources beyond them share one.
 OWN_QUEUES = 1000
+PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 _UNIT = 1 << 20
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+# Letters before U+0250 are composed already and have one lower-case letter each, but for U+0130.
+_LATIN = re.compile("[A-Za-z\\xaa\\xb5\\xba\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u012f\\u0131-\\u024f]+")
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+# Byte-level tokenizers write bytes without a visible sign of their own as the letters from U+0100 on.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class WordTokenizer:
     """Tokenize texts word by word, each distinct word once.
 
     Right for tokenizers whose pieces never cross white space and do not
-    depend on it. Plain words go straight to the merge model, all others
-    through the whole tokenizer.
+    depend on it, with lower-case byte-level vocabularies. Plain words go straight
+    to the merge model, all others through the whole tokenizer.
     """
 
-    REMEMBERED = 300_000
+    # Words kept with their ids, at most, before a new start: about 30 MB.
+    REMEMBERED = 200_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -55,22 +62,30 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.marks = {m: [t.id for t in self.model.tokenize(m)] if m else [] for m in ("", ".", ",")}
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}
 
     def _encode(self, keys: list[int], words: list[str]) -> None:
         others = []
         for key, word in zip(keys, words):
-            plain = _PLAIN.fullmatch(word)
-            if plain:
-                self.known[key] = [t.id for t in self.model.tokenize(plain[1].lower())] + self.marks[plain[2]]
+            mark = word[-1] if word[-1] in ".," else ""
+            letters = word[:-1] if mark else word
+            if _LATIN.fullmatch(letters):
+                letters = letters.lower()
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = [t.id for t in self.model.tokenize(letters)] + self.marks[mark]
+                self.known[key] = array("i", ids).tobytes()
             else:
                 others.append((key, word))
-        found = self.tokenizer.encode_batch([w for _, w in others], add_special_tokens=False)
-        self.known.update((key, e.ids) for (key, _), e in zip(others, found))
+        for start in range(0, len(others), 1000):
+            some = others[start:start + 1000]
+            found = self.tokenizer.encode_batch_fast([w for _, w in some], add_special_tokens=False)
+            self.known.update((key, array("i", e.ids).tobytes()) for (key, _), e in zip(some, found))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of all texts, each followed by ``end_id``."""
-        words = split_words(texts, keep_case=True)
+        # Case matters only in the names of special tokens, such as <|endoftext|>.
+        words = split_words(texts, keep_case=b"<|" in text_buffers(texts)[0].tobytes())
         distinct, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > self.REMEMBERED:
@@ -80,8 +95,8 @@ class WordTokenizer:
         spans = zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())
         self._encode([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
         pieces = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter(chain.from_iterable(pieces), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        flat = np.frombuffer(b"".join(pieces), np.int32)
         begins = np.cumsum(sizes) - sizes
         lengths = sizes[inverse]
         before = np.concatenate([[0], np.cumsum(lengths)])
@@ -181,12 +196,15 @@ def mixture_turns(totals: Mapping[str, int], weights: Mapping[str, float] | None
 
 
 def pack(tokens: DataFrame, length: int = SEQUENCE_LENGTH, window_sequences: int = WINDOW_SEQUENCES,
-         weights: Mapping[str, float] | None = None) -> DataFrame:
+         weights: Mapping[str, float] | None = None,
+         finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch, schema: str = PIECES) -> DataFrame:
     """Place the rows of a stored ``tokenize`` result in sequences.
 
     One row per piece of a document: doc_id, start (its document's tokens
     before it), doc_tokens, sequence_id, offset, ids. Each token lies in one
-    piece; offsets have no gap. Rows that repeat an id are packed each.
+    piece; offsets have no gap. Rows that repeat an id are packed each. ``finish``
+    may turn each batch of pieces into one of another ``schema`` before it leaves
+    its task.
     """
     parts = materialize(tokens.groupBy("queue", "part").agg(F.sum(F.size("ids")).alias("n")))
     by_queue = parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "queue")
@@ -213,15 +231,14 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_LENGTH, window_sequences: int
                     start += take
             row, start, take, n, sequence, offset = np.array(rows, dtype=np.int64).reshape(-1, 6).T
             edges = pa.array(np.concatenate([[0], np.cumsum(take)]), pa.int32())
-            yield pa.record_batch([
+            yield finish(pa.record_batch([
                 batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(n), pa.array(sequence),
                 pa.array(offset), pa.ListArray.from_arrays(edges, ids.flatten()),
-            ], names=["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"])
+            ], names=["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"]))
 
     placed = tokens.join(bases, ["queue", "part"]).select(
         "doc_id", "lane", (F.col("base") + F.col("before")).alias("at"), "ids")
-    return placed.mapInArrow(run, "doc_id long, start long, doc_tokens long, sequence_id long, "
-                                  "offset long, ids array<int>")
+    return placed.mapInArrow(run, schema)
 
 
 def read_tokenizer(path: str) -> str:
@@ -232,30 +249,26 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Tokenize and pack all documents; see ``pack`` for the columns."""
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, **options) -> DataFrame:
+    """Tokenize and pack all documents; see ``pack`` for the options and columns."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(materialize(tokenize(docs, read_tokenizer(path))))
+    return pack(materialize(tokenize(docs, read_tokenizer(path))), **options)
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
+def piece_checksums(pieces: pa.RecordBatch) -> pa.RecordBatch:
     """Replace the ids of each piece by their number and the CRC-32 of their 32-bit little-endian form."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            flat = ids.flatten().to_numpy().astype("<u4")
-            edges = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.record_batch([
-                batch.column("doc_id"), batch.column("start"), pa.array(np.diff(edges), pa.int64()),
-                pa.array(sums, pa.int64()), batch.column("doc_tokens"), batch.column("sequence_id"),
-                batch.column("offset"),
-            ], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-
-    return pieces.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                                  "sequence_id long, offset long")
+    ids = pieces.column("ids")
+    flat = ids.flatten().to_numpy().astype("<u4")
+    edges = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+    sums = [zlib.crc32(flat[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+    return pa.record_batch([
+        pieces.column("doc_id"), pieces.column("start"), pa.array(np.diff(edges), pa.int64()), pa.array(sums, pa.int64()),
+        pieces.column("doc_tokens"), pieces.column("sequence_id"), pieces.column("offset"),
+    ], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token of every document lies in the training sequences."""
-    return piece_checksums(pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    return pack_documents(
+        spark.read.parquet(f"{tables_dir}/documents.parquet"), finish=piece_checksums,
+        schema="doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recoflow.operators.ranking import dense_index
 from recoflow.operators.similarity import neighbour_counts
-from recoflow.operators.tables import checked_broadcast, materialize
+from recoflow.operators.tables import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -136,16 +136,15 @@ def dbscan_services(sizes: DataFrame, shared: DataFrame, eps: float, min_samples
     shared = materialize(shared)
     counts = materialize(neighbour_counts(sizes, shared, eps)
                          .withColumn("core", F.col("neighbours") >= min_samples))
-    sized = checked_broadcast(sizes)
     two_way = shared.unionByName(shared.select(F.col("other").alias("service"),
                                                F.col("service").alias("other"), "shared"))
     close_shared = (two_way
-                    .join(sized.select("service", F.col("n").alias("n_a")), "service")
-                    .join(sized.select(F.col("service").alias("other"), F.col("n").alias("n_b")), "other")
+                    .join(sizes.select("service", F.col("n").alias("n_a")), "service")
+                    .join(sizes.select(F.col("service").alias("other"), F.col("n").alias("n_b")), "other")
                     .where(F.col("n_a") + F.col("n_b") - 2 * F.col("shared") <= r)
                     .select("service", "other"))
     core = counts.where("core").select(F.col("service").alias("vertex"), "n")
-    core_ids = checked_broadcast(core.select(F.col("vertex").alias("service")))
+    core_ids = core.select(F.col("vertex").alias("service"))
     shared_core_edges = (close_shared.join(core_ids, "service", "left_semi")
                          .join(core_ids.withColumnRenamed("service", "other"), "other", "left_semi")
                          .select(F.col("service").alias("u"), F.col("other").alias("v")))

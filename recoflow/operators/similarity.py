@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from recoflow.operators.ranking import dense_index
 from recoflow.operators.subscriptions import catalog_ids
-from recoflow.operators.tables import checked_broadcast
 
 
 def service_sizes(active_pairs: DataFrame, service: DataFrame) -> DataFrame:
@@ -36,9 +35,8 @@ def shared_clients(active_pairs: DataFrame) -> DataFrame:
 
 def shared_clients_per_pair(active_pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     shared = shared_clients(active_pairs)
-    small = checked_broadcast(sizes)
-    left = small.select("service", F.col("n").alias("n_service"))
-    right = small.select(F.col("service").alias("other"), F.col("n").alias("n_other"))
+    left = sizes.select("service", F.col("n").alias("n_service"))
+    right = sizes.select(F.col("service").alias("other"), F.col("n").alias("n_other"))
     return (shared.join(left, "service").join(right, "other")
             .select("service", "other", "shared", "n_service", "n_other"))
 
@@ -51,7 +49,7 @@ def _both_orientations(shared: DataFrame) -> DataFrame:
 def all_pairs(sizes: DataFrame) -> DataFrame:
     """Every ordered pair of catalog services with both sizes; N x N rows by definition."""
     left = sizes.select("service", F.col("n").alias("n_a"))
-    right = checked_broadcast(sizes.select(F.col("service").alias("other"), F.col("n").alias("n_b")))
+    right = sizes.select(F.col("service").alias("other"), F.col("n").alias("n_b"))
     return left.crossJoin(right)
 
 
@@ -85,14 +83,13 @@ def neighbours_within(sizes: DataFrame, shared: DataFrame, eps: float) -> DataFr
     r = float(eps) * float(eps)
     small = sizes.where(F.col("n") <= r)
     a = small.select("service", F.col("n").alias("n_a"))
-    b = checked_broadcast(small.select(F.col("service").alias("other"), F.col("n").alias("n_b")))
+    b = small.select(F.col("service").alias("other"), F.col("n").alias("n_b"))
     by_size = (a.join(b, (F.col("n_a") + F.col("n_b") <= r) & (F.col("service") != F.col("other")))
                .select("service", "other", "n_a", "n_b"))
     two_way = _both_orientations(shared)
-    sized = checked_broadcast(sizes)
     by_overlap = (two_way
-                  .join(sized.select("service", F.col("n").alias("n_a")), "service")
-                  .join(sized.select(F.col("service").alias("other"), F.col("n").alias("n_b")), "other")
+                  .join(sizes.select("service", F.col("n").alias("n_a")), "service")
+                  .join(sizes.select(F.col("service").alias("other"), F.col("n").alias("n_b")), "other")
                   .where((F.col("n_a") + F.col("n_b") > r)
                          & (F.col("n_a") + F.col("n_b") - 2 * F.col("shared") <= r))
                   .select("service", "other", "n_a", "n_b", "shared"))
@@ -111,17 +108,16 @@ def neighbour_counts(sizes: DataFrame, shared: DataFrame, eps: float) -> DataFra
     are within eps thanks to shared clients are counted from the overlaps.
     """
     r = float(eps) * float(eps)
-    hist = checked_broadcast(sizes.where(F.col("n") <= r).groupBy("n").agg(F.count("*").alias("cnt"))
-                             .select(F.col("n").alias("h_n"), "cnt"))
+    hist = (sizes.where(F.col("n") <= r).groupBy("n").agg(F.count("*").alias("cnt"))
+            .select(F.col("n").alias("h_n"), "cnt"))
     by_size = (sizes.join(hist, F.col("h_n") <= F.lit(r) - F.col("n"), "left")
                .groupBy("service", "n")
                .agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("le")))
     by_size = by_size.select("service", "n",
                              (F.col("le") - F.when(2 * F.col("n") <= r, 1).otherwise(0)).alias("size_rule"))
-    sized = checked_broadcast(sizes)
     extra = (_both_orientations(shared)
-             .join(sized.select("service", F.col("n").alias("n_a")), "service")
-             .join(sized.select(F.col("service").alias("other"), F.col("n").alias("n_b")), "other")
+             .join(sizes.select("service", F.col("n").alias("n_a")), "service")
+             .join(sizes.select(F.col("service").alias("other"), F.col("n").alias("n_b")), "other")
              .where((F.col("n_a") + F.col("n_b") > r)
                     & (F.col("n_a") + F.col("n_b") - 2 * F.col("shared") <= r))
              .groupBy("service").agg(F.count("*").alias("extra")))
@@ -147,9 +143,8 @@ def service_index(sizes: DataFrame) -> DataFrame:
 
 def distance_matrix_rows(distances: DataFrame, index: DataFrame) -> DataFrame:
     """The dense matrix: for each service, its distances to services 0..N-1."""
-    idx = checked_broadcast(index)
-    cells = (distances.join(idx, "service")
-             .join(idx.select(F.col("service").alias("other"), F.col("row_index").alias("col")), "other"))
+    cells = (distances.join(index, "service")
+             .join(index.select(F.col("service").alias("other"), F.col("row_index").alias("col")), "other"))
     return (cells.groupBy("service", "row_index")
             .agg(F.array_sort(F.collect_list(F.struct("col", "distance"))).alias("cells"))
             .select("service", "row_index", F.transform("cells", lambda c: c["distance"]).alias("row")))

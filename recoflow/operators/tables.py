@@ -1,7 +1,5 @@
-"""Materialising and broadcasting intermediate tables.
+"""Materialising intermediate tables.
 
-A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join keeps Spark's shuffled strategy.
 Intermediate tables are written as Parquet under the cluster's checkpoint
 folder and read back: that cuts lineage in iterative jobs, survives the loss
 of executors, and gives the optimizer exact sizes for the next joins.
@@ -12,14 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recoflow.session import checkpoint_root
 
-# Rows a broadcast side may hold. Catalog-sized tables (at most a few
-# thousand rows, or catalog x cluster entries) stay far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
@@ -32,13 +25,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/recoflow-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Pass a materialised table: the count is an action.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

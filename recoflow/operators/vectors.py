@@ -41,9 +41,9 @@ def markov_step(vector_rows: DataFrame, key: str, entries: DataFrame) -> DataFra
 
     ``vector_rows`` is (key, cluster, weight); ``entries`` is (src, dst, p). A
     cluster without a matrix row contributes nothing. The matrix has at most
-    (clusters x clusters) entries and is broadcast.
+    (clusters x clusters) entries.
     """
-    matrix = F.broadcast(entries.select("src", "dst", "p"))
+    matrix = entries.select("src", "dst", "p")
     return (vector_rows.join(matrix, vector_rows["cluster"] == matrix["src"], "inner")
             .groupBy(key, F.col("dst").alias("cluster"))
             .agg(F.sum(F.col("weight") * F.col("p")).alias("weight")))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoflow.functions.text import request_client
+from recoflow.functions.text import allow_repeated_fields, request_client
 from recoflow.operators import recommend as rec
 from recoflow.operators import snapshots
 from recoflow.operators.tables import materialize
@@ -83,6 +83,7 @@ def recommendation_hit_rate(spark: SparkSession, tables_dir: str,
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
+    allow_repeated_fields(requests.sparkSession)
     client, status = request_client(F.col("body"))
     return requests.select("request_id", client.alias("client"), status.alias("status"), "received_at")
 

@@ -18,8 +18,11 @@ from recoflow.operators.sequences import consecutive_pairs
 from recoflow.operators.similarity import pair_distances, pair_distances_as_written, service_sizes, shared_clients
 from recoflow.operators.subscriptions import active_catalog_pairs, active_subscriptions
 from recoflow.operators.vectors import multi_step, stationary_distribution
+from recoflow.plans.quality_jobs import _state_rows, merge_state
+from recoflow.plans.recommend_jobs import parsed_requests
 from recoflow.sources import schemas
 from recoflow.sources.points_csv import read_points_csv
+from tests.conftest import assert_same_rows
 
 BASE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -90,15 +93,28 @@ def test_recommendation_hand_case(spark, log, extra_versions):
     assert {r["client"] for r in lists} == {"c1", "c2", "c3", "c4", "c9"}
 
 
-def test_scores_without_unrolling_agree(spark, log, monkeypatch):
+def test_every_cluster_key_counts(spark):
+    vectors = [(f"s{k}", {k: 1.0}) for k in range(300)]
+    services = spark.createDataFrame(vectors, "service string, clusters map<int,double>")
+    assert rec.candidate_keys(services) == list(range(300))
+    target = spark.createDataFrame([("c", {299: 1.0})], "client string, clusters map<int,double>")
+    rates = {r["service"]: r["rate"] for r in rec.score_all(target, "client", services).collect()}
+    assert rates["s299"] == 0.0 and abs(rates["s0"] - 2 ** 0.5) < 1e-12
+
+
+def test_request_bodies_hold_one_object(spark):
+    bodies = {'{"user_id": "a"} ': "ok", '{"user_id": "a"} trailing': "malformed", '{"user_id":"a"}{"x":1}': "malformed",
+              '{"user_id":"a","q":1,"q":2}': "ok", '{"user_id":"a"},{"x":1}': "malformed", '[{"user_id":"a"}]': "malformed"}
+    rows = spark.createDataFrame([(i, b, None) for i, b in enumerate(bodies)], "request_id int, body string, received_at timestamp")
+    got = {r["request_id"]: r["status"] for r in parsed_requests(rows).collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, log):
     history, _ = log
-    services, clients, entries = _model(spark, True)
-    last = snapshots.last_started_services(history, services)
-    unrolled = {(r["client"], r["service"]): r["rate"] for r in rec.short_term_scores(last, services, entries).collect()}
-    monkeypatch.setattr(rec, "MAX_UNROLLED_KEYS", 0)
-    on_maps = {(r["client"], r["service"]): r["rate"] for r in rec.short_term_scores(last, services, entries).collect()}
-    assert unrolled.keys() == on_maps.keys()
-    assert all(abs(unrolled[k] - on_maps[k]) < 1e-12 for k in unrolled)
+    state = _state_rows(history)
+    once = merge_state(state, state)
+    assert_same_rows(merge_state(once.drop("active"), state).collect(), once.collect())
 
 
 def test_vector_functions(spark):

@@ -105,19 +105,26 @@ def _with_ref(docs: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, shingles) of the given sets, from one text of each; ``nodes`` has node, ref, k1, k2."""
+    """(node, shingles) of the given sets, from one text of each; ``nodes`` has node, ref, k1, k2, repeated.
+
+    Sets are far larger than what names them, so they stay where their texts
+    are read. Only refs that several rows share need a shuffle.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in chunks(batch.column("text")):
-                hashes, first = shingle_sets(batch.column("text").slice(a, b - a), shingle_words)
-                yield pa.record_batch(
-                    [*map(pa.array, _set_keys(hashes, first)),
-                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), hashes.view(np.int64))],
-                    names=["k1", "k2", "shingles"])
+                rows = batch.slice(a, b - a)
+                hashes, first = shingle_sets(rows.column("text"), shingle_words)
+                k1, k2 = _set_keys(hashes, first)
+                sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), hashes.view(np.int64))
+                meant = (k1 == rows.column("k1").to_numpy()) & (k2 == rows.column("k2").to_numpy())
+                yield pa.record_batch([rows.column("node"), rows.column("repeated"), sets],
+                                      names=["node", "repeated", "shingles"]).filter(pa.array(meant))
 
-    texts = _with_ref(docs).join(nodes.select("ref"), "ref", "left_semi").select("text")
-    sets = texts.mapInArrow(run, "k1 long, k2 long, shingles array<long>")
-    return sets.join(nodes, ["k1", "k2"]).dropDuplicates(["node"]).select("node", "shingles")
+    texts = _with_ref(docs).select("ref", "text").join(nodes, "ref").select("node", "repeated", "k1", "k2", "text")
+    sets = materialize(texts.mapInArrow(run, "node long, repeated boolean, shingles array<long>"))
+    once = materialize(sets.where("repeated").select("node", "shingles").dropDuplicates(["node"]))
+    return sets.where("not repeated").select("node", "shingles").unionByName(once)
 
 
 def _sketch_limit(percent: int) -> int:
@@ -147,10 +154,10 @@ def _links_to_first(shared: DataFrame, nodes: DataFrame, sets: DataFrame, percen
     pairs = (pairs.join(about, "node").withColumnRenamed("about", "a")
              .join(about.select(F.col("node").alias("first"), F.col("about").alias("b")), "first"))
     pairs = materialize(pairs.where(_may_be_similar(F.col("a"), F.col("b"), percent)).select("node", "first"))
-    full = sets.select("node", F.struct("shingles").alias("a"))
-    confirmed = pairs.join(full, "node").join(
-        sets.select(F.col("node").alias("first"), F.struct("shingles").alias("b")), "first")
-    return confirmed.where(_is_similar(F.col("a"), F.col("b"), percent)).select(
+    full = pairs.join(sets.select("node", F.struct("shingles").alias("a")), "node")
+    firsts = materialize(pairs.select(F.col("first").alias("node")).distinct()).join(sets, "node").select(
+        F.col("node").alias("first"), F.struct("shingles").alias("b"))
+    return full.join(firsts, "first").where(_is_similar(F.col("a"), F.col("b"), percent)).select(
         F.col("node").alias("u"), F.col("first").alias("v"))
 
 
@@ -181,6 +188,8 @@ def _links_left(shared: DataFrame, labels: DataFrame, nodes: DataFrame, sets: Da
                               .select("band", "block", "a"))
     open_blocks = open_visits.select("band", "block").distinct()
     members = materialize(members.join(open_blocks, ["band", "block"], "left_semi"))
+    wanted = members.select("node").union(open_visits.select("a.node")).distinct()
+    sets = materialize(sets.join(materialize(wanted), "node", "left_semi"))
     homes = members.join(sets, "node").groupBy("band", "block").agg(
         F.collect_list(F.struct("component", "n", "sketch", "shingles")).alias("homes"))
     visits = open_visits.withColumn("node", F.col("a.node")).join(
@@ -207,8 +216,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     firsts = materialize(bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("m"))
                          .where("m > 1").drop("m"))
     shared = materialize(bands.join(firsts, "band"))
-    met = materialize(nodes.join(shared.select("node").distinct(), "node").select("node", "ref", "k1", "k2"))
-    sets = materialize(_full_sets(docs, met, shingle_words))
+    refs = sketches.groupBy("ref").agg((F.count("*") > 1).alias("repeated"))
+    met = materialize(nodes.select("node", "ref", "k1", "k2").join(shared.select("node").distinct(), "node")
+                      .join(refs, "ref"))
+    sets = _full_sets(docs, met, shingle_words)
     links = materialize(_links_to_first(shared, nodes, sets, percent))
     labels = materialize(connected_components(nodes.select(F.col("node").alias("vertex")), links)
                          .withColumnRenamed("vertex", "node"))

@@ -24,6 +24,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,19 +185,53 @@ def _links_left(shared: DataFrame, labels: DataFrame, nodes: DataFrame, sets: Da
 
     homes = members.groupBy("band", "block").agg(
         F.collect_list(F.struct("node", "component", "n", "sketch")).alias("homes"))
-    open_visits = materialize(visitors.join(homes, ["band", "block"]).where(F.exists("homes", other))
-                              .select("band", "block", "a"))
-    open_blocks = open_visits.select("band", "block").distinct()
-    members = materialize(members.join(open_blocks, ["band", "block"], "left_semi"))
-    wanted = members.select("node").union(open_visits.select("a.node")).distinct()
+    visits = materialize(visitors.join(homes, ["band", "block"]).where(F.exists("homes", other))
+                         .select("band", "block", "a.node", "a.component", "a.n"))
+    # Visitors come in blocks too, so the two blocks that a task compares are both small.
+    parts = materialize(visits.groupBy("band", "block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")))
+    visits = visits.join(parts, ["band", "block"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    hosts = materialize(members.select("band", "block", "node", "component").join(parts, ["band", "block"]))
+    wanted = hosts.select("node").union(visits.select("node")).distinct()
     sets = materialize(sets.join(materialize(wanted), "node", "left_semi"))
-    homes = members.join(sets, "node").groupBy("band", "block").agg(
-        F.collect_list(F.struct("component", "n", "sketch", "shingles")).alias("homes"))
-    visits = open_visits.withColumn("node", F.col("a.node")).join(
-        sets.select("node", F.struct("shingles").alias("own")), "node").join(homes, ["band", "block"])
-    found = F.filter("homes", lambda h: other(h) & _is_similar(F.col("own"), h, percent))
-    return visits.select(F.col("a.component").alias("u"),
-                         F.explode(F.array_distinct(F.transform(found, lambda h: h["component"]))).alias("v"))
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    place = ["band", "block", "part"]
+    met = visits.select(*place, "node", "component", F.lit(True).alias("visits")).unionByName(
+        hosts.select(*place, "node", "component", F.lit(False).alias("visits")))
+    return (met.join(sets, "node").drop("node").groupBy(*place)
+            .applyInArrow(lambda rows: similar_components(rows, percent), "u long, v long"))
+
+
+def similar_components(rows: pa.Table, percent: int) -> pa.Table:
+    """Links (u, v) between components of which a visitor and a host are similar.
+
+    ``rows`` has component, shingles and visits, which is true for visitors. The
+    shingles that a visitor shares with each host are counted in one pass over
+    the hosts' shingles.
+    """
+    own, visiting, own_first = _flat_sets(rows.filter(rows.column("visits")))
+    theirs, components, first = _flat_sets(rows.filter(pc.invert(rows.column("visits"))))
+    known, theirs = np.unique(theirs, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    found = known[at] == own
+    held = np.zeros(len(known), dtype=bool)
+    sizes = np.diff(first)
+    links = set()
+    for component, a, b in zip(visiting.tolist(), own_first[:-1].tolist(), own_first[1:].tolist()):
+        mine = at[a:b][found[a:b]]
+        held[mine] = True
+        common = np.add.reduceat(held[theirs], first[:-1], dtype=np.int64)
+        held[mine] = False
+        similar = common * 100 >= (sizes + (b - a) - common) * percent
+        links.update((component, other) for other in set(components[similar].tolist()) if other != component)
+    u, v = zip(*links) if links else ((), ())
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+
+def _flat_sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(shingles, components, first) of a table of sets that are not empty."""
+    sets = rows.column("shingles").combine_chunks()
+    first = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+    return sets.flatten().to_numpy(), rows.column("component").to_numpy(), first
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:

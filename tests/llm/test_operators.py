@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from recoflow.llm import (decontamination, exact_dedup, language_model, line_dedup, near_dedup, packing, passages,
@@ -93,6 +94,19 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_visitors_are_linked_to_all_similar_hosts():
+    rng = random.Random(3)
+    base = range(40)
+    rows = [(i % 9, sorted({*rng.sample(base, rng.randint(30, 40)), *rng.sample(range(40, 90), rng.randint(0, 6))}), i % 3 == 0)
+            for i in range(60)]
+    expected = {(c, d) for c, a, visits in rows if visits for d, b, other in rows
+                if not other and c != d and len({*a} & {*b}) * 100 >= len({*a} | {*b}) * 80}
+    table = pa.table({"component": [r[0] for r in rows], "visits": [r[2] for r in rows],
+                      "shingles": pa.array([r[1] for r in rows], pa.list_(pa.int64()))})
+    links = near_dedup.similar_components(table, 80).to_pylist()
+    assert sorted(expected) == sorted((link["u"], link["v"]) for link in links) and 0 < len(expected) < 24
+
+
 def test_leaks_match_exact_containment(spark, docs, texts, nothing):
     items = [(1, " ".join(texts[2][1].split()[:20])), (2, texts[96][1] and "no such words in any text at all"), (3, None),
              (4, ""), (5, "one"), (5, " ".join(texts[98][1].split()[4000:4040]))]

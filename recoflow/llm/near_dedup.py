@@ -41,6 +41,8 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 # Shingles of the sets of a block, about 1 MB.
 BLOCK_SHINGLES = 100_000
+# Rows of 64 bits in the filter of wanted texts: at most 8 MB are broadcast.
+FILTER_ROWS = 1 << 19
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 64, SAMPLES, dtype=np.uint64) | np.uint64(1)
 
@@ -105,11 +107,21 @@ def _with_ref(docs: DataFrame) -> DataFrame:
                        F.coalesce(doc_id, text_hash()).alias("ref"), "text")
 
 
+def _likely_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ref is not in ``wanted``, by a Bloom filter of one bit per ref."""
+    place = F.pmod(F.xxhash64("ref"), F.lit(FILTER_ROWS * 64))
+    row, bit = F.floor(place / 64).alias("row"), (place % 64).cast("int")
+    bits = wanted.groupBy(row).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return (texts.select("*", row, bit.alias("bit")).join(F.broadcast(bits), "row")
+            .where(F.getbit("bits", "bit") == 1).select(*texts.columns))
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """(node, shingles) of the given sets, from one text of each; ``nodes`` has node, ref, k1, k2, repeated.
 
     Sets are far larger than what names them, so they stay where their texts
-    are read. Only refs that several rows share need a shuffle.
+    are read if ``nodes`` can be broadcast. If not, a filter first drops most of
+    the texts that no node needs, and the others are shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +134,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
                 yield pa.record_batch([rows.column("node"), rows.column("repeated"), sets],
                                       names=["node", "repeated", "shingles"]).filter(pa.array(meant))
 
-    texts = _with_ref(docs).select("ref", "text").join(nodes, "ref").select("node", "repeated", "k1", "k2", "text")
+    texts = _likely_wanted(_with_ref(docs).select("ref", "text"), nodes)
+    texts = texts.join(nodes, "ref").select("node", "repeated", "k1", "k2", "text")
     sets = materialize(texts.mapInArrow(run, "node long, repeated boolean, shingles array<long>"))
     once = materialize(sets.where("repeated").select("node", "shingles").dropDuplicates(["node"]))
     return sets.where("not repeated").select("node", "shingles").unionByName(once)

@@ -1,11 +1,12 @@
-"""Delete runs of lines that an earlier document, or the same one, already has.
+"""Delete runs of lines, and single long lines, that an earlier document, or the same one, already has.
 
 A document is the row of its line hashes. From every window of ``window`` lines
 the smallest hash is selected as a fingerprint (winnowing), so two documents
 that share a run of at least that many lines always share a fingerprint. Only
 around fingerprints that occur more than once are the windows themselves
 compared. A window is deleted where it occurred before; overlapping windows
-extend a match both ways to the whole repeated run.
+extend a match both ways to the whole repeated run. A long line is a passage of
+its own, so it is also compared alone, whatever stands around it.
 
 "Before" means in a document with a smaller id, or further up in the same one.
 Lines are compared as they are; empty lines are passed over.
@@ -21,14 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoflow.llm.rows import text_hash
-from recoflow.llm.words import LINE_BREAK, chunks, mix, split_words, text_buffers
+from recoflow.llm.words import LINE_BREAK, SPACE, Words, chunks, mix, split_words, text_buffers
 from recoflow.operators.tables import materialize
 
 WINDOW_LINES = 2
+# A line is long from so many words on, or from so many bytes where a script has no spaces between words.
+LONG_LINE_WORDS, LONG_LINE_BYTES = 50, 600
+
+
+def _long_lines(lines: Words) -> np.ndarray:
+    """Which lines are long."""
+    inside = ~SPACE[lines.data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begun = np.concatenate([[0], np.cumsum(begins)])
+    # A line's first word may follow the text before it without a space.
+    words = begun[lines.ends] - begun[np.minimum(lines.starts + 1, lines.ends)] + inside[lines.starts]
+    return (words >= LONG_LINE_WORDS) | (lines.ends - lines.starts >= LONG_LINE_BYTES)
 
 
 def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """One row per window of lines: doc_id, text_hash, at, lines (their numbers), fingerprint, content."""
+    """One row per window of lines, and per long line: doc_id, text_hash, at, lines (their numbers), fingerprint, content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in chunks(batch.column("text")):
@@ -44,13 +58,18 @@ def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
                 content = np.zeros(len(at), dtype=np.uint64)
                 for place in range(window):
                     content = mix(content * np.uint64(31) + hashes[:, place])
+                fingerprint = hashes.min(axis=1) if len(at) else content
+                long = np.flatnonzero(_long_lines(lines))
+                alone = mix(lines.hashes[long] + np.uint64(1))
+                ends = np.concatenate([np.arange(len(at) + 1) * window, len(at) * window + np.arange(1, len(long) + 1)])
+                at = np.concatenate([at, long])
                 yield pa.record_batch(
                     [rows.column("doc_id").take(pa.array(text[at])), rows.column("text_hash").take(pa.array(text[at])),
                      pa.array(number[at], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * window, pa.int32()),
-                                              number[spread].astype(np.int32).ravel()),
-                     pa.array(hashes.min(axis=1).view(np.int64) if len(at) else [], pa.int64()),
-                     pa.array(content.view(np.int64))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                              np.concatenate([number[spread].ravel(), number[long]]).astype(np.int32)),
+                     pa.array(np.concatenate([fingerprint, alone]).view(np.int64)),
+                     pa.array(np.concatenate([content, alone]).view(np.int64))],
                     names=["doc_id", "text_hash", "at", "lines", "fingerprint", "content"])
 
     return docs.select("doc_id", "text_hash", "text").mapInArrow(
@@ -58,7 +77,7 @@ def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 
 
 def repeated_lines(keyed: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """(doc_id, text_hash, repeated): the numbers of each document's lines that lie in repeated runs."""
+    """(doc_id, text_hash, repeated): the numbers of each document's lines that lie in repeated runs or are long and repeated."""
     windows = materialize(line_windows(keyed, window))
     shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     windows = materialize(windows.join(materialize(shared).hint("merge"), "fingerprint", "left_semi"))
@@ -71,10 +90,10 @@ def repeated_lines(keyed: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` without the lines of repeated runs, with column lines_dropped added.
+    """``docs`` without the lines of repeated runs and repeated long lines, with column lines_dropped added.
 
     A document whose lines are all repeated keeps an empty text. Null texts stay
-    null. Documents of fewer lines than a window are left as they are. Rows that
+    null. Documents of fewer lines than a window lose only long lines. Rows that
     repeat an id and a text count as one document.
     """
     keyed = docs.drop("lines_dropped", "text_hash").withColumn("text_hash", text_hash())
@@ -88,5 +107,5 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the runs of lines that earlier ones have."""
+    """All documents without the runs of lines and the long lines that earlier ones have."""
     return drop_repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -132,6 +132,17 @@ def test_repeated_runs_of_lines_are_deleted(docs, texts, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_a_repeated_paragraph_between_different_lines_is_deleted(spark):
+    rng = random.Random(6)
+    paragraph, short, unspaced = " ".join(words(rng, 50)), " ".join(words(rng, 49)), "文字" * 100
+    rows = [(i, "\n".join([f"above {i}", paragraph, f"between {i}", short, f"below {i}", unspaced])) for i in range(3)]
+    rows += [(3, paragraph), (4, f"{paragraph}\n\nown\n{paragraph}"), (5, short)]
+    left = {r.doc_id: (r.text, r.lines_dropped)
+            for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {0: (rows[0][1], 0), 3: ("", 1), 4: ("\nown", 2), 5: (short, 0),
+                    **{i: (f"above {i}\nbetween {i}\n{short}\nbelow {i}", 2) for i in (1, 2)}}
+
+
 def test_packing_is_an_exact_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 

@@ -8,7 +8,8 @@
    which both texts have them. A chain pays for the gaps it bridges; the best
    predecessor of each match comes from a Fenwick tree of prefix maxima.
 4. Each chain is aligned word by word from its first seed outwards, which gives
-   the passage's true ends and drops chance matches. Neighbouring pieces that
+   the passage's true ends and drops chance matches. One seed is enough to
+   start from, as changes can leave a short passage no second one. Neighbouring pieces that
    come from different sources are put together.
 """
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from recoflow.llm.words import chunks, shingle_hashes, split_words, text_buffers
 from recoflow.operators.tables import materialize
 
-SEED_WORDS, WINDOW = 6, 16
+# Short and dense enough that passages with every seventh word changed still share a seed.
+SEED_WORDS, WINDOW = 5, 8
 PASSAGE_WORDS = 50
 # Aligned pieces count from so many words on, and with so many of their words alike.
 PIECE_WORDS, ALIKE = 15, 0.7
@@ -71,8 +73,8 @@ def seeds(keyed: DataFrame) -> DataFrame:
     return keyed.select("doc", "text").mapInArrow(run, "seed long, doc long, at int")
 
 
-def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Split matches (place in the text, place in the source) into chains that rise in both places.
+def chain(matches: list[tuple[int, int]], least: int = 2) -> list[list[tuple[int, int]]]:
+    """Split matches (place in the text, place in the source) into chains of at least ``least`` that rise in both places.
 
     The score of a chain is what its seeds are worth less the cost of its gaps.
     Because the cost is a sum over both texts, the best predecessor of a match
@@ -104,7 +106,7 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             used.add(k)
             found.append(matches[k])
             k = before[k]
-        if len(found) > 1:
+        if len(found) >= least:
             chains.append(found[::-1])
     return chains
 
@@ -146,7 +148,7 @@ def find_chains(matches: DataFrame) -> DataFrame:
                 for s, y, x in zip(source, b, a):
                     by_source[s].append((x, y))
                 rows += [(doc, s, c[0][0], c[-1][0], c[0][1], c[-1][1])
-                         for s, own in by_source.items() if len(own) > 1 for c in chain(own)]
+                         for s, own in by_source.items() for c in chain(own, 1)]
             columns = list(zip(*rows)) or [[]] * 6
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns],
                                   names=["doc", "source", "a_from", "a_to", "b_from", "b_to"])

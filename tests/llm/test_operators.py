@@ -222,6 +222,21 @@ def test_passages_with_changes_are_found(spark, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_short_passages_with_many_changes_are_found(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(0, 600, 2):
+        passage = words(rng, rng.randint(50, 80))
+        changed = list(passage)
+        for k in rng.sample(range(2, len(passage) - 2), round(len(passage) * rng.uniform(0.05, 0.15))):
+            changed[k] = "changed"
+        rows += [(i + n, " ".join(words(rng, 100) + p + words(rng, 100))) for n, p in enumerate((passage, changed))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {frozenset((r.doc_id, s)) for r in found for s in r.source_ids}
+    assert sum(frozenset((i, i + 1)) in pairs for i in range(0, 600, 2)) >= 0.97 * 300
+    assert all(max(p) - min(p) == 1 and min(p) % 2 == 0 for p in pairs)
+
+
 def test_chains_rise_in_both_texts():
     matches = [(10, 110), (30, 130), (50, 20), (60, 160), (5_000, 9_000), (5_020, 9_020)]
     assert sorted(passages.chain(matches)) == [[(10, 110), (30, 130), (60, 160)], [(5_000, 9_000), (5_020, 9_020)]]

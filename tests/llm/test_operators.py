@@ -271,3 +271,17 @@ def test_noise_is_less_likely_than_trusted_text(spark, nothing):
     assert len(out) == docs.count() and not accepted & {1000, 1001, 1002, 1003, 1004}
     assert len(accepted & set(range(400))) >= 396
     assert language_model.text_quality(nothing, trusted, ["doc_id", "lang"]).count() == 0
+
+
+def test_every_language_has_its_own_model_and_limit(spark):
+    rng = random.Random(8)
+    # Made-up languages, each with letters of its own. More of them than the models that are in memory at once.
+    letters = {"l1": "abc", "l2": "def", "l3": "ghi", "l4": "jkl", "l5": "mno"}
+    rows = [(100 * n + i, " ".join(words(rng, 40, own)), lang) for n, (lang, own) in enumerate(letters.items()) for i in range(60)]
+    foreign = [(1000 + n, " ".join(words(rng, 40, "abc" if n else "def")), lang) for n, lang in enumerate(letters)]
+    docs = spark.createDataFrame(rows + foreign + [(2000, "abc", None), (2001, "abc", "l6")], "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i, _, _ in rows], "doc_id long")
+    found = {size: {r.doc_id: (r.perplexity, r.highest, r.accepted)
+                    for r in language_model.text_quality(docs, trusted, ["doc_id", "lang"], *size).collect()} for size in ((), (2,))}
+    assert found[()] == found[2,] and len(found[()]) == docs.count()
+    assert not any(found[2,][i][2] for i, _, _ in foreign) and all(found[2,][i][2] for i, _, _ in rows)

@@ -34,6 +34,9 @@ from recoflow.operators.tables import materialize
 SEQUENCE_LENGTH = 2048
 WINDOW_SEQUENCES = 64
 END_ID = 1
+# What a task tokenizes, and places, at a time: bytes of text and tokens.
+TEXT_BYTES = 1_000_000
+PLACED_TOKENS = 500_000
 # Queues with a place of their own; smaller sources beyond them share one.
 OWN_QUEUES = 1000
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids array<int>"
@@ -124,7 +127,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFram
         part = TaskContext.get().partitionId()
         sent: dict[str, int] = {}
         for batch in batches:
-            for a, b in chunks(batch.column("text")):
+            for a, b in chunks(batch.column("text"), TEXT_BYTES):
                 rows = batch.slice(a, b - a)
                 ids, offsets = tokenizer.encode(rows.column("text"), end_id)
                 before = []
@@ -218,23 +221,30 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_LENGTH, window_sequences: int
     bases = parts.withColumn("lane", number).select(
         "queue", "part", "lane", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
 
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column("ids")
+        rows = []
+        for i, (lane, at, n) in enumerate(zip(batch.column("lane").to_pylist(), batch.column("at").to_pylist(),
+                                              ids.value_lengths().to_pylist())):
+            start = 0
+            for take, sequence, offset in turns.pieces(lane, at, n, length):
+                rows.append((i, start, take, n, sequence, offset))
+                start += take
+        row, start, take, n, sequence, offset = np.array(rows, dtype=np.int64).reshape(-1, 6).T
+        edges = pa.array(np.concatenate([[0], np.cumsum(take)]), pa.int32())
+        return finish(pa.record_batch([
+            batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(n), pa.array(sequence),
+            pa.array(offset), pa.ListArray.from_arrays(edges, ids.flatten()),
+        ], names=["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            sizes = ids.value_lengths().to_pylist()
-            rows = []
-            for i, (lane, at, n) in enumerate(zip(batch.column("lane").to_pylist(),
-                                                  batch.column("at").to_pylist(), sizes)):
-                start = 0
-                for take, sequence, offset in turns.pieces(lane, at, n, length):
-                    rows.append((i, start, take, n, sequence, offset))
-                    start += take
-            row, start, take, n, sequence, offset = np.array(rows, dtype=np.int64).reshape(-1, 6).T
-            edges = pa.array(np.concatenate([[0], np.cumsum(take)]), pa.int32())
-            yield finish(pa.record_batch([
-                batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(n), pa.array(sequence),
-                pa.array(offset), pa.ListArray.from_arrays(edges, ids.flatten()),
-            ], names=["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"]))
+            before = np.concatenate([[0], np.cumsum(batch.column("ids").value_lengths().to_numpy())])
+            start = 0
+            while start < len(batch):
+                end = max(start + 1, int(np.searchsorted(before, before[start] + PLACED_TOKENS, side="right")) - 1)
+                yield place(batch.slice(start, end - start))
+                start = end
 
     placed = tokens.join(bases, ["queue", "part"]).select(
         "doc_id", "lane", (F.col("base") + F.col("before")).alias("at"), "ids")

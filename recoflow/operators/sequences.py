@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,3 +47,24 @@ def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str)
                               F.col(time_col).alias("to_time"), F.col(tie_col).alias(f"to_{tie_col}"))
     return (current.join(following, "_g").where(F.col(key) == F.col("_next_key"))
             .select(key, "from_time", f"from_{tie_col}", "to_time", f"to_{tie_col}"))
+
+
+def with_previous(rows: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """``rows`` with ``previous_<column>`` of the row before it of the same key, null for the first.
+
+    Rows are range-partitioned on key and order, which together must be
+    unique, so a key with a third of all rows is cut into many parts. Each part looks
+    back within itself; its first row looks at the last row of the part before (a
+    table of one row per part).
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(rows.repartitionByRange(parts, *key, *order).withColumn("_part", F.spark_partition_id()))
+    last = ordered.groupBy("_part").agg(F.max(F.struct(*key, *order, *(F.col(c).alias(f"_{c}") for c in columns)))
+                                        .alias("_last"))
+    carried = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_last"))
+    within = Window.partitionBy("_part", *key).orderBy(*order)
+    same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_last.{k}")) for k in key))
+    previous = {f"previous_{c}": F.when(F.col("_place") > 1, F.lag(c).over(within))
+                .when(same_key, F.col(f"_last._{c}")) for c in columns}
+    return (ordered.join(F.broadcast(carried), "_part").withColumn("_place", F.row_number().over(within))
+            .withColumns(previous).drop("_part", "_last", "_place"))

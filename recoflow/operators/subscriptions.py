@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoflow.operators.sequences import with_previous
+
 START = "START"
 END = "END"
 KEY = ["client", "service"]
@@ -198,3 +200,52 @@ def monthly_service_activity(history: DataFrame, service: DataFrame) -> DataFram
             .agg(F.count(F.when(F.col("update_type") == START, True)).alias("starts"),
                  F.count(F.when(F.col("update_type") == END, True)).alias("ends"),
                  F.countDistinct(F.when(F.col("update_type") == START, F.col("client"))).alias("starting_clients")))
+
+
+def subscription_periods(history: DataFrame) -> DataFrame:
+    """(client, service, start_time, end_time) of every period in which a pair was subscribed.
+
+    A START opens a period unless one is open, an END closes the open one; at
+    one instant the END comes first. end_time is null while a period is open.
+    An event changes something only if it differs in kind from the pair's event
+    before it, so the log is reduced to such changes, which alternate, and every
+    closing END finds its START right before it.
+    """
+    events = usable_events(history).select(
+        *KEY, "update_time", (F.col("update_type") == START).alias("opens")).distinct()
+    changes = (with_previous(events, KEY, ["update_time", "opens"], ["opens"])
+               .where(F.col("opens") != F.coalesce("previous_opens", F.lit(False))).drop("previous_opens"))
+    paired = with_previous(changes, KEY, ["update_time", "opens"], ["update_time"])
+    closed = paired.where(~F.col("opens")).select(
+        *KEY, F.col("previous_update_time").alias("start_time"), F.col("update_time").alias("end_time"))
+    latest = paired.groupBy(*KEY).agg(F.max(F.struct("update_time", "opens")).alias("latest"))
+    still_open = latest.where("latest.opens").select(
+        *KEY, F.col("latest.update_time").alias("start_time"), F.lit(None).cast("timestamp").alias("end_time"))
+    return closed.unionByName(still_open)
+
+
+RETENTION_DAYS = (30, 90, 180, 365)
+
+
+def service_retention(history: DataFrame, service: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """(service, days, periods, kept, retention): how many subscriptions last that many days of 24 hours.
+
+    Only periods count that started early enough to have lasted so long by the
+    time of the latest event; one that is still open has lasted. Every
+    catalog service has a row for each number of days, with null retention if no period counts.
+    """
+    now = usable_events(history).agg(F.unix_micros(F.max("update_time")).alias("now"))
+    lasting = (in_catalog(subscription_periods(history), service).crossJoin(F.broadcast(now))
+               .select("service", (F.col("now") - F.unix_micros("start_time")).alias("age"),
+                       (F.unix_micros("end_time") - F.unix_micros("start_time")).alias("length")))
+    limit = {d: F.lit(d * 24 * 3600 * 1_000_000) for d in days}
+    old = {d: F.col("age") >= limit[d] for d in days}
+    counts = lasting.groupBy("service").agg(
+        *(F.count_if(old[d]).alias(f"periods_{d}") for d in days),
+        *(F.count_if(old[d] & (F.col("length").isNull() | (F.col("length") >= limit[d]))).alias(f"kept_{d}")
+          for d in days))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    rows = F.explode(F.array(*(F.struct(F.lit(d).alias("days"), count(f"periods_{d}").alias("periods"),
+                                        count(f"kept_{d}").alias("kept")) for d in days))).alias("r")
+    return (catalog_ids(service).join(counts, "service", "left").select("service", rows)
+            .select("service", "r.*", (F.col("r.kept") / F.nullif("r.periods", F.lit(0))).alias("retention")))

@@ -200,3 +200,33 @@ MONTHLY_SERVICE_ACTIVITY_SQL = f"""
 def monthly_service_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starts, ends and distinct starting clients of each catalog service per month."""
     return subs.monthly_service_activity(_history(spark, tables_dir), _service(spark, tables_dir))
+
+
+SUBSCRIPTION_PERIODS_SQL = f"""
+  WITH e AS (SELECT DISTINCT client, service, update_time, update_type = 'START' AS opens FROM ({USABLE_EVENTS_SQL})),
+  p AS (SELECT *, lag(opens, 1, false) OVER (PARTITION BY client, service ORDER BY update_time, opens) AS was_open
+        FROM e),
+  c AS (SELECT *, lead(update_time) OVER (PARTITION BY client, service ORDER BY update_time, opens) AS end_time
+        FROM p WHERE opens <> was_open)
+  SELECT client, service, update_time AS start_time, end_time FROM c WHERE opens
+"""
+
+SERVICE_RETENTION_SQL = f"""
+  WITH p AS ({SUBSCRIPTION_PERIODS_SQL}), n AS (SELECT max(update_time) AS latest FROM ({USABLE_EVENTS_SQL})),
+  r AS (SELECT s.id AS service, d.days, count(start_time) AS periods,
+               count(start_time) FILTER (WHERE end_time IS NULL OR end_time - start_time >= to_days(d.days)) AS kept
+        FROM service s CROSS JOIN (VALUES (30), (90), (180), (365)) d(days) CROSS JOIN n
+        LEFT JOIN p ON p.service = s.id AND latest - start_time >= to_days(d.days)
+        GROUP BY 1, 2)
+  SELECT *, kept / nullif(periods, 0) AS retention FROM r
+"""
+
+
+def subscription_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start and end of every period in which a client was subscribed to a service."""
+    return subs.subscription_periods(_history(spark, tables_dir))
+
+
+def service_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each catalog service's subscriptions that lasted 30, 90, 180 and 365 days."""
+    return subs.service_retention(_history(spark, tables_dir), _service(spark, tables_dir))

@@ -20,8 +20,9 @@ written under the checkpoint folder and read back to keep lineage short.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoflow.operators.ranking import dense_index
@@ -171,90 +172,55 @@ def dbscan_services(sizes: DataFrame, shared: DataFrame, eps: float, min_samples
             counts.select("service", "n", "neighbours", "core"))
 
 
+# Pairs of locations that two groups may have before their cells are split further.
+_PAIRS_AT_ONCE = 4096
+
+
+def _distance(a1: Column, a2: Column, b1: Column, b2: Column) -> Column:
+    return F.sqrt(F.pow(a1 - b1, 2) + F.pow(a2 - b2, 2))
+
+
+def is_finite(column: str) -> Column:
+    """True for numbers other than NaN and the infinities; false for null."""
+    return F.coalesce(F.abs(F.col(column)) < float("inf"), F.lit(False))
+
+
+def locations_of(points: DataFrame) -> DataFrame:
+    """(loc, p1, p2, weight): distinct coordinates, named by their smallest point_id, with their number of points."""
+    return (points.where(F.col("p1").isNotNull() & F.col("p2").isNotNull()).groupBy("p1", "p2")
+            .agg(F.min("point_id").alias("loc"), F.count("*").alias("weight")))
+
+
+def cells_around(reach: int) -> Column:
+    """Offsets of the grid cells up to ``reach`` cells away in each direction, to be exploded."""
+    steps = range(-reach, reach + 1)
+    return F.explode(F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in steps for y in steps)))
+
+
 def point_neighbours(points: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
     """Neighbour pairs of 2-D locations by a grid equi-join.
 
-    Points with equal coordinates are folded into one location first (with
-    its multiplicity and smallest id), so repeated coordinates cannot skew
-    the join. Each location is matched against the 3 x 3 block of grid cells
-    of side ``eps`` around it, then filtered by exact distance. Returns
-    ``(locations, pairs)``: locations (loc, p1, p2, weight, ids) where loc is
-    the smallest point_id at those coordinates; pairs (a, b) of distinct
-    locations within eps, both orientations.
+    Points with equal coordinates are folded into one location first, so
+    repeated coordinates cannot skew the join. Each location is matched against
+    the 3 x 3 block of grid cells of side ``eps`` around it, then filtered by
+    exact distance. Returns ``(locations, pairs)``: locations (loc, p1, p2,
+    weight); pairs (a, b, weight) of distinct locations within eps, both
+    orientations, with the weight of b.
     """
-    located = points.where(F.col("p1").isNotNull() & F.col("p2").isNotNull())
-    locations = (located.groupBy("p1", "p2")
-                 .agg(F.min("point_id").alias("loc"), F.count("*").alias("weight"))
-                 .withColumn("cx", F.floor(F.col("p1") / F.lit(eps)))
-                 .withColumn("cy", F.floor(F.col("p2") / F.lit(eps))))
-    locations = materialize(locations)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    cell = {"cx": F.floor(F.col("p1") / F.lit(eps)), "cy": F.floor(F.col("p2") / F.lit(eps))}
+    locations = materialize(locations_of(points).withColumns(cell))
     probes = (locations.select(F.col("loc").alias("a"), F.col("p1").alias("a1"), F.col("p2").alias("a2"),
-                               "cx", "cy", F.explode(offsets).alias("o"))
-              .select("a", "a1", "a2", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                      (F.col("cy") + F.col("o.dy")).alias("cy")))
+                               "cx", "cy", cells_around(1).alias("o"))
+              .select("a", "a1", "a2", (F.col("cx") + F.col("o.x")).alias("cx"), (F.col("cy") + F.col("o.y")).alias("cy")))
     targets = locations.select(F.col("loc").alias("b"), F.col("p1").alias("b1"), F.col("p2").alias("b2"),
-                               "cx", "cy")
-    dist = F.sqrt(F.pow(F.col("a1") - F.col("b1"), 2) + F.pow(F.col("a2") - F.col("b2"), 2))
+                               "weight", "cx", "cy")
     pairs = (probes.join(targets, ["cx", "cy"])
-             .where((F.col("a") != F.col("b")) & (dist <= F.lit(eps)))
-             .select("a", "b"))
+             .where((F.col("a") != F.col("b"))
+                    & (_distance(F.col("a1"), F.col("a2"), F.col("b1"), F.col("b2")) <= F.lit(eps)))
+             .select("a", "b", "weight"))
     return locations.select("loc", "p1", "p2", "weight"), pairs
 
 
-def _core_location_components(locations: DataFrame, core: DataFrame, pairs: DataFrame,
-                              eps: float) -> DataFrame:
-    """(vertex, component) of every core location, component its smallest core location.
-
-    Two locations in one square of side just under ``eps / sqrt(2)`` are
-    within eps of each other, so the core locations of a square form one
-    clique; the square is represented by its smallest core location (its
-    centre). Components are found on the graph of centres, with one edge
-    for each two squares holding a core pair within eps, and every core
-    location takes its centre's component. The smallest centre of a
-    component is also its smallest core location.
-    """
-    side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-9)
-    squares = (locations.join(core.withColumnRenamed("vertex", "loc"), "loc", "left_semi")
-               .select("loc", F.floor(F.col("p1") / side).alias("sx"), F.floor(F.col("p2") / side).alias("sy")))
-    centres = squares.groupBy("sx", "sy").agg(F.min("loc").alias("centre"))
-    placed = materialize(squares.join(centres, ["sx", "sy"]).select("loc", "centre"))
-    a_side = placed.select(F.col("loc").alias("a"), F.col("centre").alias("ca"))
-    b_side = placed.select(F.col("loc").alias("b"), F.col("centre").alias("cb"))
-    links = (pairs.where(F.col("a") < F.col("b")).join(a_side, "a").join(b_side, "b")
-             .where(F.col("ca") != F.col("cb"))
-             .select(F.least("ca", "cb").alias("u"), F.greatest("ca", "cb").alias("v")).distinct())
-    centre_ids = placed.select(F.col("centre").alias("vertex")).distinct()
-    centre_components = connected_components(centre_ids, links)
-    return (placed.join(centre_components.withColumnRenamed("vertex", "centre"), "centre")
-            .select(F.col("loc").alias("vertex"), "component"))
-
-
-def _point_neighbourhoods(points: DataFrame, eps: float, min_samples: int):
-    """Locations, their neighbour pairs, core set, border links and roles."""
-    locations, pairs = point_neighbours(points, eps)
-    pairs = materialize(pairs)
-    weights = locations.select(F.col("loc").alias("b"), F.col("weight").alias("wb"))
-    counts = (pairs.join(weights, "b").groupBy("a").agg(F.sum("wb").alias("others")))
-    status = materialize(
-        locations.join(counts.withColumnRenamed("a", "loc"), "loc", "left")
-        .select("loc", (F.col("weight") + F.coalesce(F.col("others"), F.lit(0))).cast("bigint")
-                .alias("neighbours"))
-        .withColumn("core", F.col("neighbours") >= min_samples))
-    core = status.where("core").select(F.col("loc").alias("vertex"))
-    non_core = status.where(~F.col("core")).select(F.col("loc").alias("a"))
-    border_links = (pairs.join(non_core, "a", "left_semi")
-                    .join(core.withColumnRenamed("vertex", "b"), "b", "left_semi")
-                    .select(F.col("a").alias("vertex"), F.col("b").alias("core")))
-    has_core_neighbour = border_links.select(F.col("vertex").alias("loc")).distinct().withColumn("touch", F.lit(True))
-    roles = (status.join(has_core_neighbour, "loc", "left")
-             .select("loc", "neighbours",
-                     F.when(F.col("core"), "core").when(F.col("touch"), "border").otherwise("noise")
-                     .alias("role")))
-    return locations, pairs, status, core, border_links, roles
-
-
 def _per_point(points: DataFrame, locations: DataFrame, by_location: DataFrame) -> DataFrame:
     """Spread per-location rows (keyed by ``loc``) back to every point at that location."""
     located = (points.where(F.col("p1").isNotNull() & F.col("p2").isNotNull())
@@ -265,26 +231,124 @@ def _per_point(points: DataFrame, locations: DataFrame, by_location: DataFrame)
 def point_roles(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
     """(point_id, neighbours, role) of every point with both coordinates.
 
-    Role is core, border (not core, with a core neighbour) or noise. Needs no
-    connected components, so it stops before the labelling.
+    Role is core, border (not core, with a core neighbour) or noise. Pairs are
+    counted as they are found; only those of non-core points, which have few, are
+    looked at again.
     """
-    locations, _, _, _, _, roles = _point_neighbourhoods(points, eps, min_samples)
-    return _per_point(points, locations, roles).select("point_id", "neighbours", "role")
-
-
-def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> tuple[DataFrame, DataFrame]:
-    """DBSCAN of (point_id, p1, p2) with the Euclidean metric.
-
-    Returns ``(labels, status)``: labels (point_id, cluster) and status
-    (point_id, neighbours, role) for every point with both coordinates.
+    locations, pairs = point_neighbours(points, eps)
+    counts = pairs.groupBy(F.col("a").alias("loc")).agg(F.sum("weight").alias("others"))
+    status = materialize(
+        locations.join(counts, "loc", "left")
+        .select("loc", (F.col("weight") + F.coalesce("others", F.lit(0))).alias("neighbours"))
+        .withColumn("core", F.col("neighbours") >= min_samples))
+    core = status.where("core").select(F.col("loc").alias("b"))
+    # The few neighbours of a non-core location are found from its own side.
+    touched = (pairs.join(status.where("not core").select(F.col("loc").alias("a")), "a", "left_semi")
+               .join(core, "b", "left_semi").select(F.col("a").alias("loc")).distinct().withColumn("touch", F.lit(True)))
+    role = F.when(F.col("core"), "core").when(F.col("touch"), "border").otherwise("noise")
+    return _per_point(points, locations, status.join(touched, "loc", "left").select(
+        "loc", "neighbours", role.alias("role"))).select("point_id", "neighbours", "role")
+
+
+def _cells(locations: DataFrame, side: float) -> DataFrame:
+    """(square, cx, cy, n, box): the locations of each square by grid cells of ``side``, with their bounding box."""
+    return (locations.groupBy("square", F.floor(F.col("p1") / side).alias("cx"), F.floor(F.col("p2") / side).alias("cy"))
+            .agg(F.count("*").alias("n"), F.struct(
+                F.min("p1").alias("x0"), F.max("p1").alias("x1"),
+                F.min("p2").alias("y0"), F.max("p2").alias("y1")).alias("box")))
+
+
+def box_distances(a: Column, b: Column) -> tuple[Column, Column]:
+    """Least and greatest distance that a location in box ``a`` can have to one in box ``b``."""
+    zero = F.lit(0.0)
+    gap = lambda low, high: F.greatest(a[low] - b[high], b[low] - a[high], zero)
+    span = lambda low, high: F.greatest(a[high] - b[low], b[high] - a[low])
+    return (_distance(gap("x0", "x1"), gap("y0", "y1"), zero, zero),
+            _distance(span("x0", "x1"), span("y0", "y1"), zero, zero))
+
+
+def _linked_squares(crowded: DataFrame, side: float, eps: float) -> DataFrame:
+    """(u, v): pairs of squares that hold locations within eps of each other.
+
+    ``crowded`` has square, sx, sy, p1, p2. Bounding boxes decide most pairs: all or none of their locations are
+    within eps. Where they don't and the pair has many pairs of locations, both
+    squares are split into 4 x 4 cells and the cells are compared in the same way, as
+    deep as it takes. A pair is dropped as soon as one of its cells' pairs is linked.
     """
-    locations, pairs, status, core, border_links, roles = _point_neighbourhoods(points, eps, min_samples)
-    components = _core_location_components(locations, core, pairs, eps)
-    loc_labels = labels_from_core_components(components, border_links,
-                                             status.select(F.col("loc").alias("vertex")))
-    labels = _per_point(points, locations, loc_labels.withColumnRenamed("vertex", "loc")).select("point_id", "cluster")
-    point_status = _per_point(points, locations, roles).select("point_id", "neighbours", "role")
-    return labels, point_status
+    def named(cells: DataFrame, to: str) -> DataFrame:
+        return cells.select(*(F.col(c).alias(f"{c}_{to}") for c in cells.columns))
+
+    squares = materialize(_cells(crowded, side))
+    reached = squares.withColumn("o", cells_around(2)).where("o.x > 0 or (o.x = 0 and o.y > 0)").withColumns(
+        {"cx_b": F.col("cx") + F.col("o.x"), "cy_b": F.col("cy") + F.col("o.y")}).drop("o")
+    pairs = reached.withColumnsRenamed({c: f"{c}_a" for c in squares.columns}).join(named(squares, "b"), ["cx_b", "cy_b"])
+    links = []
+    while True:
+        nearest, farthest = box_distances(F.col("box_a"), F.col("box_b"))
+        pairs = materialize(pairs.select("*", nearest.alias("nearest"), farthest.alias("farthest"))
+                            .where(F.col("nearest") <= eps))
+        linked = pairs.where(F.col("farthest") <= eps).select("square_a", "square_b").distinct()
+        links.append(linked)
+        open_pairs = pairs.join(linked, ["square_a", "square_b"], "left_anti").drop("nearest", "farthest")
+        few = F.col("n_a") * F.col("n_b") <= _PAIRS_AT_ONCE
+        cell = [F.floor(F.col("p1") / side).alias("cx"), F.floor(F.col("p2") / side).alias("cy")]
+        members = crowded.select("square", *cell, "p1", "p2")
+        compared = (open_pairs.where(few).join(named(members, "a"), ["square_a", "cx_a", "cy_a"])
+                    .join(named(members, "b"), ["square_b", "cx_b", "cy_b"])
+                    .where(_distance(F.col("p1_a"), F.col("p2_a"), F.col("p1_b"), F.col("p2_b")) <= eps))
+        links.append(materialize(compared.select("square_a", "square_b").distinct()))
+        open_pairs = materialize(open_pairs.where(~few).join(links[-1], ["square_a", "square_b"], "left_anti"))
+        if open_pairs.isEmpty():
+            break
+        side /= 4
+        finer = materialize(_cells(crowded, side))
+        parents = finer.withColumns({"px": F.shiftright("cx", 2), "py": F.shiftright("cy", 2)})
+        pairs = open_pairs.select("square_a", F.col("cx_a").alias("px_a"), F.col("cy_a").alias("py_a"),
+                                  "square_b", F.col("cx_b").alias("px_b"), F.col("cy_b").alias("py_b"))
+        for to in "ab":
+            pairs = pairs.join(named(parents, to), [f"square_{to}", f"px_{to}", f"py_{to}"])
+        pairs = pairs.drop("px_a", "py_a", "px_b", "py_b")
+    return reduce(DataFrame.unionByName, links).select(F.col("square_a").alias("u"), F.col("square_b").alias("v")).distinct()
+
+
+def dbscan_points(points: DataFrame, eps: float, min_samples: int) -> DataFrame:
+    """(point_id, cluster): DBSCAN of (point_id, p1, p2) with the Euclidean metric.
+
+    The plane is cut into squares whose locations are all within eps of each
+    other. A square with ``min_samples`` points or more is crowded: its points
+    are core and lie in one cluster, so it takes part as one vertex, named by its
+    smallest location, and its points need not be compared with each other. Only
+    the few points of other squares look for their neighbours. Work and
+    written rows therefore grow with the number of points, however dense they lie.
+    A point at infinity or with a NaN coordinate is noise.
+    """
+    side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-9)
+    located = materialize(locations_of(points.where(is_finite("p1") & is_finite("p2"))).withColumns(
+        {"sx": F.floor(F.col("p1") / side), "sy": F.floor(F.col("p2") / side)}))
+    squares = located.groupBy("sx", "sy").agg(F.min("loc").alias("square"),
+                                              (F.sum("weight") >= min_samples).alias("crowded"))
+    # A crowded location's vertex is its square, any other is a vertex itself.
+    located = materialize(located.join(squares, ["sx", "sy"]).withColumn(
+        "vertex", F.when(F.col("crowded"), F.col("square")).otherwise(F.col("loc"))))
+    lone = located.where("not crowded").select(F.col("loc").alias("a"), F.col("p1").alias("a1"), F.col("p2").alias("a2"),
+                                               "sx", "sy", cells_around(2).alias("o"))
+    lone = lone.select("a", "a1", "a2", (F.col("sx") + F.col("o.x")).alias("sx"), (F.col("sy") + F.col("o.y")).alias("sy"))
+    near = materialize(
+        lone.join(located.select("sx", "sy", "p1", "p2", "weight", "vertex", "crowded"), ["sx", "sy"])
+        .where(_distance(F.col("a1"), F.col("a2"), F.col("p1"), F.col("p2")) <= eps)
+        .groupBy("a", "vertex", "crowded").agg(F.sum("weight").alias("weight")))
+    lone_core = near.groupBy(F.col("a").alias("vertex")).agg(F.sum("weight").alias("n")).where(F.col("n") >= min_samples)
+    crowded = located.where("crowded")
+    core = materialize(crowded.select("vertex").distinct().unionByName(lone_core.select("vertex")))
+    links = materialize(near.join(core, "vertex", "left_semi").select("a", "vertex").where("a <> vertex"))
+    own = core.withColumnRenamed("vertex", "a")
+    edges = links.join(own, "a", "left_semi").select(F.col("a").alias("u"), F.col("vertex").alias("v")).unionByName(
+        _linked_squares(crowded, side, eps))
+    border = links.join(own, "a", "left_anti").select(F.col("a").alias("vertex"), F.col("vertex").alias("core"))
+    labels = assign_labels(core, edges, border, located.select("vertex"))
+    return (points.where("p1 is not null and p2 is not null")
+            .join(located.join(labels, "vertex").select("p1", "p2", "cluster"), ["p1", "p2"], "left")
+            .select("point_id", F.coalesce("cluster", F.lit(-1)).alias("cluster")))
 
 
 def cluster_legend(labels: DataFrame, id_col: str = "point_id") -> DataFrame:

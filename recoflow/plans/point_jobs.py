@@ -32,8 +32,7 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dbscan_points(spark: SparkSession, tables_dir: str, eps: float = POINTS_EPS,
                   min_samples: int = POINTS_MIN_SAMPLES) -> DataFrame:
     """DBSCAN labels of every point with both coordinates; noise is -1."""
-    labels, _ = clustering.dbscan_points(_points(spark, tables_dir), eps, min_samples)
-    return labels
+    return clustering.dbscan_points(_points(spark, tables_dir), eps, min_samples)
 
 
 def point_core_status(spark: SparkSession, tables_dir: str, eps: float = POINTS_EPS,

@@ -25,7 +25,7 @@ def _labels(df, key):
 def test_border_point_between_two_clusters(spark):
     xs = [0, 0.25, 0.5, 1, 2, 3, 3.5, 3.75, 4, 10]
     points = spark.createDataFrame([(i, float(x), 0.0) for i, x in enumerate(xs)], schemas.POINTS)
-    labels, status = dbscan_points(points, eps=1.0, min_samples=4)
+    labels, status = dbscan_points(points, eps=1.0, min_samples=4), point_roles(points, eps=1.0, min_samples=4)
     assert [_labels(labels, "point_id")[i] for i in range(10)] == [0, 0, 0, 0, 0, 1, 1, 1, 1, -1]
     counts = {r["point_id"]: r["neighbours"] for r in status.collect()}
     assert [counts[i] for i in range(10)] == [4, 4, 4, 5, 3, 5, 4, 4, 4, 1]
@@ -59,7 +59,7 @@ def test_points_match_sequential_dbscan(spark, seed):
     rows.append((10_000, None, 0.5))
     points = spark.createDataFrame(rows, schemas.POINTS)
     for eps, min_samples in [(0.05, 8), (0.03, 4), (0.08, 12)]:
-        labels, _ = dbscan_points(points, eps, min_samples)
+        labels = dbscan_points(points, eps, min_samples)
         expected = sequential_dbscan(list(map(int, ids)), point_distances(xy), eps, min_samples)
         assert _labels(labels, "point_id") == expected
 
@@ -83,8 +83,27 @@ def test_point_roles_match_brute_force(spark, seed):
         expected[int(pid)] = (int(counts[pos]), role)
     got = {r["point_id"]: (r["neighbours"], r["role"]) for r in point_roles(points, eps, min_samples).collect()}
     assert got == expected
-    _, status = dbscan_points(points, eps, min_samples)
-    assert {r["point_id"]: (r["neighbours"], r["role"]) for r in status.collect()} == expected
+
+
+def _crowd(seed: int) -> list[tuple]:
+    """Thousands of distinct points within one radius, two crowds that nearly touch, and lone points around them."""
+    rng = np.random.default_rng(seed)
+    crowd = rng.uniform(0, 0.04, (3_000, 2))
+    beside = rng.uniform(0, 0.03, (400, 2)) + [0.0895, 0.0]
+    apart = rng.uniform(0, 0.03, (300, 2)) + [0.3, 0.3]
+    around = rng.uniform(-0.3, 0.6, (300, 2))
+    repeated = crowd[:50]
+    xy = np.concatenate([crowd, beside, apart, around, repeated])
+    return [(int(i), float(x), float(y)) for i, (x, y) in zip(rng.permutation(len(xy)), xy)]
+
+
+@pytest.mark.parametrize("seed,eps", [(1, 0.05), (2, 0.0496), (3, 0.01)])
+def test_crowded_points_match_sequential_dbscan(spark, seed, eps):
+    rows = _crowd(seed)
+    points = spark.createDataFrame(rows + [(90_000, None, 0.1), (90_001, float("nan"), 0.01)], schemas.POINTS)
+    expected = sequential_dbscan([r[0] for r in rows], point_distances(np.array([r[1:] for r in rows])), eps, 8)
+    assert _labels(dbscan_points(points, eps, 8), "point_id") == expected | {90_001: -1}
+    assert len(set(expected.values())) > 2
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -96,7 +115,7 @@ def test_point_table_matches_sequential_dbscan(spark, data_root, scale):
     xy = np.array([(r[1], r[2]) for r in pdf])
     points = spark.read.schema(schemas.POINTS).parquet(f"{tables_dir}/points.parquet")
     for eps, min_samples in [(0.05, 8), (0.025, 8)]:
-        labels, _ = dbscan_points(points, eps, min_samples)
+        labels = dbscan_points(points, eps, min_samples)
         assert _labels(labels, "point_id") == sequential_dbscan(ids, point_distances(xy), eps, min_samples)
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from recoflow.operators import recommend as rec
 from recoflow.operators import snapshots
-from recoflow.operators.clustering import connected_components, dbscan_points, dbscan_services
+from recoflow.operators.clustering import connected_components, dbscan_points, dbscan_services, point_roles
 from recoflow.operators.similarity import service_sizes, shared_clients
 from recoflow.operators.subscriptions import active_catalog_pairs, daily_active_pairs
 from recoflow.operators.training import build_markov
@@ -35,7 +35,7 @@ def test_markov_without_moves_loops_every_cluster(spark):
 
 def test_points_without_core_are_noise(spark):
     points = spark.createDataFrame([(1, 0.0, 0.0), (2, 5.0, 5.0), (3, None, 1.0)], schemas.POINTS)
-    labels, status = dbscan_points(points, 0.1, 2)
+    labels, status = dbscan_points(points, 0.1, 2), point_roles(points, 0.1, 2)
     assert sorted(tuple(r) for r in labels.collect()) == [(1, -1), (2, -1)]
     assert sorted(tuple(r) for r in status.collect()) == [(1, 1, "noise"), (2, 1, "noise")]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recoflow.operators import clustering
+from recoflow.operators import clustering, core_radius
 from recoflow.sources.tables import read_table
 
 # Parameters of the exploration clustering.
@@ -52,3 +52,17 @@ def explore_point_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     legend = clustering.cluster_legend(labels)
     return labels.join(legend.select("cluster", "name", "colour"), "cluster").select(
         "point_id", "cluster", "name", "colour")
+
+
+POINT_CORE_RADIUS_SQL = """
+  WITH p AS (SELECT * FROM points WHERE isfinite(p1) AND isfinite(p2)),
+  d AS (SELECT a.point_id, sqrt((a.p1 - b.p1) ** 2 + (a.p2 - b.p2) ** 2) AS distance,
+               row_number() OVER (PARTITION BY a.point_id ORDER BY sqrt((a.p1 - b.p1) ** 2 + (a.p2 - b.p2) ** 2)) AS n
+        FROM p a CROSS JOIN p b)
+  SELECT p.point_id, d.distance AS core_radius FROM p LEFT JOIN d ON d.point_id = p.point_id AND d.n = 8
+"""
+
+
+def point_core_radius(spark: SparkSession, tables_dir: str, min_samples: int = POINTS_MIN_SAMPLES) -> DataFrame:
+    """For every point, the smallest clustering radius that makes it a core point."""
+    return core_radius.core_radii(_points(spark, tables_dir), min_samples)

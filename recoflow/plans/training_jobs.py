@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from recoflow.operators import training as tr
 from recoflow.operators.recommend import recommend_lists
+from recoflow.operators.similarity import service_sizes, shared_clients
 from recoflow.operators.snapshots import last_started_services
+from recoflow.operators.subscriptions import active_catalog_pairs
 from recoflow.operators.tables import materialize
+from recoflow.operators.tuning import tune_clustering
 from recoflow.session import work_dir
 from recoflow.sources.sinks import read_model_table, write_model_version
 from recoflow.sources.tables import read_table
@@ -163,3 +166,10 @@ START_TRANSITIONS_SQL = """
   SELECT from_service, to_service, count(*) AS moves, count(DISTINCT client) AS clients
   FROM moves WHERE to_service IS NOT NULL GROUP BY 1, 2
 """
+
+
+def tune_service_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clusters, core and noise services the training would give for a grid of its parameters."""
+    history, service = _log(spark, tables_dir)
+    active = materialize(active_catalog_pairs(history, service))
+    return tune_clustering(materialize(service_sizes(active, service)), shared_clients(active))

@@ -73,6 +73,13 @@ PAIR_STATE = T.StructType([
     T.StructField("last_end", T.TimestampType(), True),
 ])
 
+# Active clients that two services share; those of a service with itself are all its active clients.
+SERVICE_OVERLAPS = T.StructType([
+    T.StructField("service", T.StringType(), True),
+    T.StructField("other", T.StringType(), True),
+    T.StructField("shared", T.LongType(), True),
+])
+
 CLEAN_EVENTS = T.StructType([
     T.StructField("client", T.StringType(), True),
     T.StructField("service", T.StringType(), True),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from recoflow.functions.text import allow_repeated_fields, request_client
 from recoflow.operators import recommend as rec
 from recoflow.operators import snapshots
+from recoflow.operators.audiences import nearest_clients
+from recoflow.operators.subscriptions import active_subscriptions, in_catalog
 from recoflow.operators.tables import materialize
 from recoflow.session import work_dir
 from recoflow.sources.sinks import write_table
@@ -53,7 +55,7 @@ def recommend_all_clients(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     """The k nearest services for every client: short-term prediction if it has a
     last started service with a vector, else its own vector."""
     services, clients, entries, last = _model(spark, tables_dir)
-    return rec.recommend_lists(clients, services, entries, last, k)
+    return rec.recommend_lists(clients, services, entries, materialize(last), k)
 
 
 def recommendation_json_documents(spark: SparkSession, tables_dir: str,
@@ -333,3 +335,36 @@ RECOMMENDATION_HIT_RATE_SQL = f"""
   WHERE l.client IN (SELECT client FROM lists)
   GROUP BY l.client
 """
+
+
+def campaign_audiences(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+    """For every catalog service, the clients nearest to it among those not subscribed to it."""
+    history, service = read_table(spark, tables_dir, "history"), read_table(spark, tables_dir, "service")
+    services = in_catalog(snapshots.latest_service_vectors(read_table(spark, tables_dir, "service_vector")), service)
+    clients = snapshots.latest_client_vectors(read_table(spark, tables_dir, "client_vector"))
+    return nearest_clients(materialize(clients), materialize(services), active_subscriptions(history), size)
+
+
+def _audiences_sql() -> str:
+    from recoflow.plans.model_jobs import LATEST_CLIENT_VECTORS_SQL, LATEST_SERVICE_VECTORS_SQL
+    from recoflow.plans.subscription_jobs import ACTIVE_PAIRS_SQL
+    return f"""
+  WITH weights AS (
+    SELECT owner, id, e.key AS k, e.value AS w FROM (
+      SELECT 's' AS owner, service AS id, unnest(map_entries(clusters)) AS e FROM ({LATEST_SERVICE_VECTORS_SQL})
+      UNION ALL SELECT 'c', client, unnest(map_entries(clusters)) FROM ({LATEST_CLIENT_VECTORS_SQL}))),
+  keys AS (SELECT DISTINCT k FROM weights),
+  rates AS (
+    SELECT s.service, c.client, round(sqrt(coalesce(sum((coalesce(a.w, 0) - coalesce(b.w, 0)) ** 2), 0)), 6) AS rate
+    FROM ({LATEST_SERVICE_VECTORS_SQL}) s JOIN service ON service.id = s.service
+    CROSS JOIN ({LATEST_CLIENT_VECTORS_SQL}) c CROSS JOIN keys
+    LEFT JOIN weights a ON a.owner = 's' AND a.id = s.service AND a.k = keys.k
+    LEFT JOIN weights b ON b.owner = 'c' AND b.id = c.client AND b.k = keys.k
+    GROUP BY s.service, c.client)
+  SELECT service, row_number() OVER (PARTITION BY service ORDER BY rate, client) AS rank, client, rate
+  FROM rates WHERE (client, service) NOT IN (SELECT (client, service) FROM ({ACTIVE_PAIRS_SQL}))
+  QUALIFY rank <= 100
+"""
+
+
+CAMPAIGN_AUDIENCES_SQL = _audiences_sql()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoflow.operators.sequences import with_previous
+from recoflow.operators.tables import materialize
 
 START = "START"
 END = "END"
@@ -143,13 +144,36 @@ def active_clients_per_service(active_pairs: DataFrame, service: DataFrame) -> D
                     F.coalesce(F.col("active_clients"), F.lit(0)).cast("bigint").alias("active_clients")))
 
 
-def approx_active_clients_per_service(active_pairs: DataFrame, service: DataFrame,
-                                      rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active clients per catalog service."""
-    estimates = active_pairs.groupBy("service").agg(
-        F.approx_count_distinct("client", rsd).alias("estimate"))
-    return (catalog_ids(service).join(estimates, "service", "left")
-            .select("service", F.coalesce(F.col("estimate"), F.lit(0)).cast("bigint").alias("estimate")))
+# Events of a service from which its clients are sampled, and active clients a sample must show to be trusted.
+SAMPLED_EVENTS = 200_000
+SAMPLED_CLIENTS = 5_000
+
+
+def approx_active_clients_per_service(history: DataFrame, service: DataFrame, sampled_events: int = SAMPLED_EVENTS,
+                                      sampled_clients: int = SAMPLED_CLIENTS) -> DataFrame:
+    """(service, estimate): about how many active clients every catalog service has.
+
+    Of a service with many events only those of a share of its clients are
+    looked at, chosen by a hash of the client, so that about
+    ``sampled_events`` remain before anything is grouped. With 5,000 active
+    clients in the sample the standard error is at most 1.4 %. Services with fewer events, or too few active
+    clients in their sample, are counted exactly.
+    """
+    events = in_catalog(usable_events(history).select("client", "service", "update_type", "update_time"), service)
+    shares = materialize(events.groupBy("service").agg(
+        F.greatest(F.lit(1), F.floor(F.count("*") / sampled_events)).cast("int").alias("one_in")))
+
+    def counts(some: DataFrame) -> DataFrame:
+        return (active_subscriptions(some).groupBy("service").agg(F.count("*").alias("n")))
+
+    chosen = events.join(shares, "service").where(F.pmod(F.xxhash64("client"), F.col("one_in")) == 0)
+    estimates = materialize(shares.join(counts(chosen), "service", "left").withColumn("n", F.coalesce("n", F.lit(0))))
+    doubtful = estimates.where((F.col("one_in") > 1) & (F.col("n") < sampled_clients)).select("service")
+    exact = counts(events.join(doubtful, "service", "left_semi")).withColumnRenamed("n", "exact")
+    known = estimates.join(doubtful.withColumn("doubtful", F.lit(True)), "service", "left").join(exact, "service", "left")
+    estimate = F.when(F.col("doubtful"), F.col("exact")).otherwise(F.col("n") * F.col("one_in"))
+    return (catalog_ids(service).join(known.select("service", estimate.alias("estimate")), "service", "left")
+            .select("service", F.coalesce("estimate", F.lit(0)).cast("long").alias("estimate")))
 
 
 def services_without_clients(history: DataFrame, active_pairs: DataFrame,

@@ -47,8 +47,7 @@ def recommend_short_term(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_scores_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-term and short-term scores merged, the short-term rate winning."""
     services, clients, entries, last = _model(spark, tables_dir)
-    return rec.merge_scores_override(rec.long_term_scores(clients, services),
-                                     rec.short_term_scores(last, services, entries))
+    return rec.merged_scores(clients, services, entries, materialize(last))
 
 
 def recommend_all_clients(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -70,7 +69,7 @@ def recommendation_json_documents(spark: SparkSession, tables_dir: str,
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each service is recommended, ranked first, and its mean rank."""
     services, clients, entries, last = _model(spark, tables_dir)
-    return rec.coverage(rec.recommend_lists(clients, services, entries, last), services)
+    return rec.coverage(rec.recommend_lists(clients, services, entries, materialize(last)), services)
 
 
 def recommendation_hit_rate(spark: SparkSession, tables_dir: str,
@@ -79,7 +78,7 @@ def recommendation_hit_rate(spark: SparkSession, tables_dir: str,
     history = read_table(spark, tables_dir, "history")
     before = history.where(F.col("update_time") <= F.lit(cutoff))
     services, clients, entries, last = _model(spark, tables_dir, before)
-    lists = rec.recommend_lists(clients, services, entries, last)
+    lists = materialize(rec.recommend_lists(clients, services, entries, materialize(last)))
     later = snapshots.start_events(history).where(F.col("update_time") > F.lit(cutoff))
     return rec.hit_rate(lists, later)
 

@@ -171,9 +171,8 @@ def active_clients_per_service(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_active_clients_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of the active clients of every catalog service."""
-    history, service = _history(spark, tables_dir), _service(spark, tables_dir)
-    return subs.approx_active_clients_per_service(subs.active_catalog_pairs(history, service), service)
+    """Estimated active clients of every catalog service, from a sample of clients where there are many."""
+    return subs.approx_active_clients_per_service(_history(spark, tables_dir), _service(spark, tables_dir))
 
 
 def services_without_clients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,3 +69,17 @@ def test_retention_equals_a_sequential_count(spark, log, events):
 
 def test_no_events(log, spark):
     assert subs.subscription_periods(log.limit(0)).count() == 0
+
+
+def test_sampled_client_counts_stay_near_the_exact_ones(spark):
+    rng = random.Random(12)
+    rows = [(f"c{i}", "big", "START", START) for i in range(40_000)] + [(f"c{i}", "small", "START", START) for i in range(77)]
+    # Many events, of which hardly any leave a client subscribed.
+    rows += [(f"c{i % 9_000}", "idle", "END" if i % 9_000 > 20 else "START", START + DAY) for i in range(30_000)]
+    rng.shuffle(rows)
+    log = spark.createDataFrame(rows, "client string, service string, update_type string, update_time timestamp")
+    service = spark.createDataFrame([(s, s) for s in ("big", "small", "idle", "unused")], "id string, code string")
+    found = subs.approx_active_clients_per_service(log, service, sampled_events=8_000, sampled_clients=1_000).collect()
+    found = {r.service: r.estimate for r in found}
+    assert abs(found.pop("big") - 40_000) < 2_000
+    assert found == {"small": 77, "idle": 21, "unused": 0}

@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoflow.operators import training as tr
-from recoflow.operators.recommend import recommend_lists
+from recoflow.operators.backtest import evaluate_lists
+from recoflow.operators.recommend import recommend_lists, score_all, top_k
 from recoflow.operators.similarity import service_sizes, shared_clients
-from recoflow.operators.snapshots import last_started_services
-from recoflow.operators.subscriptions import active_catalog_pairs
+from recoflow.operators.snapshots import last_started_services, start_events
+from recoflow.operators.subscriptions import active_catalog_pairs, in_catalog
 from recoflow.operators.tables import materialize
 from recoflow.operators.tuning import tune_clustering
 from recoflow.session import work_dir
@@ -93,9 +94,10 @@ def start_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.start_transitions(read_table(spark, tables_dir, "history"))
 
 
-def model_tables(history: DataFrame, service: DataFrame):
+def model_tables(history: DataFrame, service: DataFrame, eps: float = tr.SERVICE_EPS,
+                 min_samples: int = tr.SERVICE_MIN_SAMPLES):
     """Labels and the three model tables as rows, all from one training run."""
-    labels, _, active = tr.train_service_clusters(history, service)
+    labels, _, active = tr.train_service_clusters(history, service, eps, min_samples)
     client_rows = materialize(tr.build_client_vectors(active, labels))
     service_rows = materialize(tr.build_service_vectors(active, client_rows, labels))
     markov_rows = materialize(tr.build_markov(history, service, labels))
@@ -173,3 +175,35 @@ def tune_service_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     history, service = _log(spark, tables_dir)
     active = materialize(active_catalog_pairs(history, service))
     return tune_clustering(materialize(service_sizes(active, service)), shared_clients(active))
+
+
+# The moment up to which the backtest trains.
+BACKTEST_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def backtest_recommender(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF, k: int = 10,
+                         eps: float = tr.SERVICE_EPS, min_samples: int = tr.SERVICE_MIN_SAMPLES) -> DataFrame:
+    """Train on the log up to ``cutoff`` and compare the lists with what clients started afterwards.
+
+    Judged are clients with an active catalog subscription at that moment who
+    started a catalog service later. short: the services nearest to the client's
+    Markov prediction; long: those nearest to its own vector; popular: those
+    with most active clients, the same for everyone.
+    """
+    history, service = _log(spark, tables_dir)
+    before = history.where(F.col("update_time") <= F.lit(cutoff))
+    _, client_rows, service_rows, markov_rows = model_tables(before, service, eps, min_samples)
+    active = materialize(active_catalog_pairs(before, service))
+    later = materialize(in_catalog(start_events(history), service).where(F.col("update_time") > F.lit(cutoff))
+                        .select("client", "service").distinct().join(active.select("client").distinct(), "client", "left_semi"))
+    judged = materialize(later.select("client").distinct())
+    services = materialize(tr.to_maps(service_rows, "service", "clusters"))
+    clients = tr.to_maps(client_rows.join(judged, "client", "left_semi"), "client", "clusters")
+    last = last_started_services(before.join(judged, "client", "left_semi"), services)
+    popular = (service_sizes(active, service).orderBy(F.desc("n"), "service").limit(k)
+               .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "service"))).select("service", "rank"))
+    return evaluate_lists({
+        "short": recommend_lists(clients.limit(0), services, markov_rows.select("src", "dst", "p"), materialize(last), k),
+        "long": top_k(score_all(clients, "client", services), "client", k),
+        "popular": popular,
+    }, later)

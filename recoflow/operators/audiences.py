@@ -1,61 +1,25 @@
 """For every service, the clients nearest to it who are not subscribed to it.
 
-Clients outnumber services by far, so the services' vectors are sent to the
-tasks (the catalog bounds their number) and each task scores its own clients in
-blocks. It keeps a bounded list per service and drops at once whatever is
-farther away than the list's last entry. The lists of a small share of the
-clients, made first, give every task such a limit to start from, so only few
-of all client-service pairs are ever shuffled.
+Clients outnumber services by far, so every client is scored where it lies
+against the services' vectors, whose number the catalog bounds. The lists of a small
+share of the clients are made first. The last entry of each is a limit that
+no client on the final list can exceed, so only few of all client-service pairs
+are ever ranked or shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoflow.functions.vectors import dense_over
+from recoflow.functions.vectors import unrolled_distance, weight_columns
 from recoflow.operators.recommend import candidate_keys
 from recoflow.operators.tables import materialize
 
-_BLOCK = 1024
-# One client in so many gives the first limits.
+# One client in so many gives the limits.
 _SHARE = 64
 
 
-class NearestClients:
-    """The nearest clients of each service among those seen so far, by rate and then by place."""
-
-    def __init__(self, services: np.ndarray, limits: np.ndarray, size: int):
-        self.services, self.limits, self.size = services, limits.copy(), size
-        self.best = pd.DataFrame({"service": np.zeros(0, np.int64), "rate": np.zeros(0), "place": np.zeros(0, np.int64)})
-        self.waiting: list[pd.DataFrame] = []
-
-    def add(self, clients: np.ndarray, held: list[np.ndarray], place: int) -> None:
-        """Score a block of clients, the first of which has number ``place``; ``held`` are their services."""
-        squares = np.zeros((len(clients), len(self.services)))
-        for k in range(self.services.shape[1]):
-            squares += (clients[:, k, None] - self.services[None, :, k]) ** 2
-        rates = np.floor(np.sqrt(squares) * 1e6 + 0.5) / 1e6
-        rates[np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held).astype(np.int64)] = np.inf
-        client, service = np.nonzero((rates <= self.limits) & (rates < np.inf))
-        self.waiting.append(pd.DataFrame({"service": service, "rate": rates[client, service], "place": client + place}))
-        if sum(map(len, self.waiting)) > self.size * len(self.services):
-            self.settle()
-
-    def settle(self) -> pd.DataFrame:
-        ranked = pd.concat([self.best, *self.waiting]).sort_values(["service", "rate", "place"])
-        self.best, self.waiting = ranked.groupby("service").head(self.size), []
-        lists = self.best.groupby("service")["rate"].agg(["size", "max"])
-        full = lists[lists["size"] == self.size]
-        self.limits[full.index] = np.minimum(self.limits[full.index], full["max"])
-        return self.best
-
-
 def nearest_clients(clients: DataFrame, services: DataFrame, active: DataFrame, size: int = 100) -> DataFrame:
     """(service, rank, client, rate): up to ``size`` clients per service by ascending rate, ties by client id.
 
@@ -65,36 +29,23 @@ def nearest_clients(clients: DataFrame, services: DataFrame, active: DataFrame,
     0, rounded to 6 decimals.
     """
     keys = sorted({*candidate_keys(clients), *candidate_keys(services)})
-    rows = services.select("service", dense_over(F.col("clusters"), keys).alias("v")).orderBy("service").collect()
-    names = [r["service"] for r in rows]
-    vectors = np.array([r["v"] for r in rows], dtype=float).reshape(len(rows), len(keys))
-    spark = clients.sparkSession
-    numbers = spark.createDataFrame(list(zip(names, range(len(names)))), "service string, number int")
-    held = active.join(numbers, "service").groupBy("client").agg(F.collect_list("number").alias("held"))
-    scored = materialize(clients.select("client", dense_over(F.col("clusters"), keys).alias("v"))
-                         .join(held, "client", "left")
-                         .select("client", "v", F.coalesce("held", F.array().cast("array<int>")).alias("held")))
-
-    def lists(some: DataFrame, limits: np.ndarray) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found, ids = NearestClients(vectors, limits, size), []
-            for batch in batches:
-                for start in range(0, len(batch), _BLOCK):
-                    block = batch.slice(start, _BLOCK)
-                    v = block.column("v").flatten().to_numpy(zero_copy_only=False).reshape(len(block), len(keys))
-                    found.add(v, [np.array(h, int) for h in block.column("held").to_pylist()], len(ids))
-                    ids += block.column("client").to_pylist()
-            best = found.settle()
-            yield pa.record_batch([pa.array([names[i] for i in best["service"]], pa.string()),
-                                   pa.array([ids[i] for i in best["place"]], pa.string()),
-                                   pa.array(best["rate"], pa.float64())], names=["service", "client", "rate"])
-
-        # Within a task, clients are numbered in the order of their ids, which decides ties.
-        near = some.sortWithinPartitions("client").mapInArrow(run, "service string, client string, rate double")
-        order = Window.partitionBy("service").orderBy("rate", "client")
+    # A client's services are bounded by the catalog.
+    held = (active.join(services.select("service"), "service", "left_semi")
+            .groupBy("client").agg(F.collect_set("service").alias("held")))
+    targets = materialize(clients.join(held, "client", "left").select(
+        "client", F.coalesce("held", F.array().cast("array<string>")).alias("held"),
+        *weight_columns(F.col("clusters"), keys, "_t")))
+    candidates = services.select("service", *weight_columns(F.col("clusters"), keys, "_s"))
+    rate = F.round(unrolled_distance([f"_t{i}" for i in range(len(keys))], [f"_s{i}" for i in range(len(keys))]), 6)
+    order = Window.partitionBy("service").orderBy("rate", "client")
+
+    def lists(some: DataFrame, limited: DataFrame) -> DataFrame:
+        near = (some.crossJoin(limited).where(~F.array_contains("held", F.col("service")))
+                .select("service", "client", rate.alias("rate"), "limit").where("limit is null or rate <= limit"))
         return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).select(
             "service", "rank", "client", "rate")
 
-    first = lists(scored.where(F.pmod(F.xxhash64("client"), F.lit(_SHARE)) == 0), np.full(len(names), np.inf))
-    last = {r["service"]: r["rate"] for r in first.where(F.col("rank") == size).collect()}
-    return lists(scored, np.array([last.get(name, np.inf) for name in names]))
+    first = lists(targets.where(F.pmod(F.xxhash64("client"), F.lit(_SHARE)) == 0),
+                  materialize(candidates.withColumn("limit", F.lit(None).cast("double"))))
+    limits = first.where(F.col("rank") == size).select("service", F.col("rate").alias("limit"))
+    return lists(targets, materialize(candidates.join(limits, "service", "left")))

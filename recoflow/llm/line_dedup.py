@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoflow.llm.rows import text_hash
+from recoflow.llm.rows import fold, text_hash, unfold
 from recoflow.llm.words import LINE_BREAK, SPACE, Words, chunks, mix, split_words, text_buffers
 from recoflow.operators.tables import materialize
 
@@ -89,21 +89,31 @@ def repeated_lines(keyed: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
         F.collect_set("line").alias("repeated"))
 
 
+def _without(text: str, numbers: str) -> Column:
+    """The text without the lines of these numbers, in time linear in its lines."""
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # As the argument of a function, the text is split once and not for every line.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """``docs`` without the lines of repeated runs and repeated long lines, with column lines_dropped added.
 
     A document whose lines are all repeated keeps an empty text. Null texts stay
     null. Documents of fewer lines than a window lose only long lines. Rows that
-    repeat an id and a text count as one document.
+    repeat an id and a text count as one document. Other columns stay as they
+    are, whatever their names, but for an earlier lines_dropped.
     """
-    keyed = docs.drop("lines_dropped", "text_hash").withColumn("text_hash", text_hash())
+    keep, columns = ["doc_id", "text"], [c for c in docs.columns if c != "lines_dropped"]
+    keyed = fold(docs.drop("lines_dropped"), keep).withColumn("text_hash", text_hash())
     found = repeated_lines(keyed.select(F.col("doc_id").cast("long"), "text_hash", "text"), window).select(
         F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "repeated")
     joined = keyed.join(found, keyed["doc_id"].eqNullSafe(found["of_id"]) & (keyed["text_hash"] == found["of_hash"]), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i)), "\n")
-    return (joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(left))
-            .withColumn("lines_dropped", F.coalesce(F.size("repeated"), F.lit(0)))
-            .select(*[c for c in keyed.columns if c != "text_hash"], "lines_dropped"))
+    left = joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(_without("text", "repeated")))
+    return unfold(left, columns, keep, F.coalesce(F.size("repeated"), F.lit(0)).alias("lines_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ END_ID = 1
 # What a task tokenizes, and places, at a time: bytes of text and tokens.
 TEXT_BYTES = 1_000_000
 PLACED_TOKENS = 500_000
-# Queues with a place of their own; smaller sources beyond them share one.
+# Queues with a place of their own, those with a weight first; smaller sources beyond them share one.
 OWN_QUEUES = 1000
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 _UNIT = 1 << 20
@@ -210,9 +210,12 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_LENGTH, window_sequences: int
     its task.
     """
     parts = materialize(tokens.groupBy("queue", "part").agg(F.sum(F.size("ids")).alias("n")))
-    by_queue = parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "queue")
-    own = {r["queue"]: r["n"] for r in by_queue.limit(OWN_QUEUES).collect()}
-    rest = parts.where(~F.col("queue").isin(list(own))).agg(F.sum("n")).first()[0] if len(own) == OWN_QUEUES else 0
+    weighted = list(weights or {})
+    most = max(OWN_QUEUES, len(weighted))
+    by_queue = parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy(
+        F.col("queue").isin(weighted).desc(), F.desc("n"), "queue")
+    own = {r["queue"]: r["n"] for r in by_queue.limit(most).collect()}
+    rest = parts.where(~F.col("queue").isin(list(own))).agg(F.sum("n")).first()[0] if len(own) == most else 0
     totals = own | ({"\0rest": rest} if rest else {})
     turns = mixture_turns(totals, weights, length * window_sequences)
     number = F.coalesce(F.element_at(F.create_map(*chain.from_iterable(

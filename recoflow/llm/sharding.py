@@ -10,6 +10,7 @@ hashed to a slot, so placing it is one lookup.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ def lookup_table(shards: list[str], size: int = TABLE_SIZE) -> list[str]:
     """The shard of every slot. ``size`` must be prime and at least the number of shards."""
     if not 0 < len(set(shards)) == len(shards) <= size:
         raise ValueError("shards must be distinct, at least one, and no more than the slots")
+    if size < 2 or not all(size % n for n in range(2, math.isqrt(size) + 1)):
+        raise ValueError("the number of slots must be prime, or a shard's order would miss some of them")
     steps = []
     for shard in shards:
         digest = hashlib.sha256(shard.encode()).digest()

@@ -117,8 +117,10 @@ def parse_records(archive: bytes) -> Iterator[dict]:
         kind, fields, payload, size = head.get("warc-type"), {}, None, None
         if kind in ("response", "revisit"):
             block.readline()
-            size = int(_headers(block).get("content-length", 0))
+            declared = _headers(block).get("content-length", "")
             payload = block.read() if kind == "response" else None
+            # Many servers name no length; a response then holds all that follows its headers.
+            size = int(declared) if declared.isdecimal() else None if payload is None else len(payload)
         elif kind == "metadata":
             fields = _headers(block)
         digest = head.get("warc-payload-digest", "").rpartition(":")[2] or None

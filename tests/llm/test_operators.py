@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -125,10 +126,13 @@ def test_repeated_runs_of_lines_are_deleted(docs, texts, nothing):
         for (n, a), (m, b) in zip(lines, lines[1:]):
             dropped |= {n, m} if (a, b) in seen else set()
             seen.add((a, b))
-        expected[i, t] = len(dropped)
+        expected[i, t] = "\n".join(line for n, line in enumerate(t.split("\n")) if n not in dropped), len(dropped)
     out = line_dedup.drop_repeated_lines(docs)
-    assert out.columns == [c for c in docs.columns if c != "text_hash"] + ["lines_dropped"]
-    assert sorted(r.lines_dropped for r in out.collect()) == sorted(expected.get(x, 0) for x in texts)
+    assert out.columns == [*docs.columns, "lines_dropped"]
+    rows = out.collect()
+    assert Counter((r.doc_id, r.text, r.lines_dropped) for r in rows) == Counter(
+        (i, *expected.get((i, t), (t, 0))) for i, t in texts)
+    assert {r.text_hash for r in rows} == {"y"} and any(r.lines_dropped for r in rows)
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
@@ -143,6 +147,13 @@ def test_a_repeated_paragraph_between_different_lines_is_deleted(spark):
                     **{i: (f"above {i}\nbetween {i}\n{short}\nbelow {i}", 2) for i in (1, 2)}}
 
 
+def test_documents_of_very_many_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(200_000))
+    rows = spark.createDataFrame([(1, text), (2, text + "\nnew\n")], "doc_id long, text string")
+    left = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(rows).collect()}
+    assert left == {1: (text, 0), 2: ("new\n", 200_000)}
+
+
 def test_packing_is_an_exact_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
@@ -151,12 +162,9 @@ def test_packing_is_an_exact_round_trip(docs, texts, nothing):
     options = {"finish": packing.piece_checksums, "schema": "doc_id long, start long, length long, ids_crc32 long, "
                                                             "doc_tokens long, sequence_id long, offset long"}
     pieces = packing.pack_documents(docs, path).collect()
-    got = {}
-    for p in sorted(pieces, key=lambda p: p.start):
-        got.setdefault((p.doc_id, p.doc_tokens), []).extend(p.ids)
-    for i, t in texts:
-        ids = whole.encode(t or "", add_special_tokens=False).ids + [packing.END_ID]
-        assert got[i, len(ids)][:1] == ids[:1] and len(got[i, len(ids)]) % len(ids) == 0
+    got = Counter((p.doc_id, p.doc_tokens, p.start + k, token) for p in pieces for k, token in enumerate(p.ids))
+    ids = [(i, whole.encode(t or "", add_special_tokens=False).ids + [packing.END_ID]) for i, t in texts]
+    assert got == Counter((i, len(tokens), k, token) for i, tokens in ids for k, token in enumerate(tokens))
     sequences = {}
     for p in pieces:
         sequences.setdefault(p.sequence_id, []).append((p.offset, len(p.ids)))
@@ -179,6 +187,25 @@ def test_every_window_has_its_mixture():
     assert all(abs(taken[s, q] - share) <= 3 for s in range(100) for q, share in enumerate((500, 300, 200)))
 
 
+def test_weights_hold_for_small_sources(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    tokens = spark.createDataFrame([(1, "big", 0, 0, [7] * 10_000), (2, "middle", 0, 0, [8] * 5_000), (3, "small", 0, 0, [9] * 1_000)],
+                                   "doc_id long, queue string, part int, before long, ids array<int>")
+    pieces = packing.pack(tokens, length=1000, window_sequences=1, weights={"small": 0.5, "big": 0.5}).collect()
+    taken = Counter()
+    for p in pieces:
+        taken[p.sequence_id, p.doc_id] += len(p.ids)
+    assert abs(taken[0, 3] - taken[0, 1]) <= 3 and taken[0, 3] > 350
+    assert sum(taken.values()) == 16_000
+
+
+def test_responses_without_a_length_are_whole():
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:Q336IN72UWT7ZYK5DXOLT2XK5I3XMZ5Y\r\n"
+              b"Content-Length: 46\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\na\r\n\r\n")
+    [found] = warc.parse_records(record)
+    assert (found["payload"], found["payload_bytes"], found["intact"]) == (b"a", 1, True)
+
+
 def test_archives_round_trip(spark):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     pages = [(1, "http://a", html), (2, "http://b\n", html), (3, None, None), (4, "http://c", ""), (5, "http://d", "x"), (None, "u", html)]
@@ -199,8 +226,14 @@ def test_shards_are_even_and_move_little(docs):
     sizes = [full.count(name) for name in names]
     assert max(sizes) - min(sizes) <= 1
     assert sum(a != b for a, b in zip(full, fewer)) < 0.3 * len(full)
-    placed = sharding.place(docs, names, "doc_id", "text").collect()
-    assert len(placed) == docs.count() and all(r.shard in names for r in placed)
+    placed = sharding.place(docs, names, "doc_id", "text")
+    assert placed.count() == docs.count() and all(r.shard in names for r in placed.collect())
+    path = work_dir(docs.sparkSession, "shards")
+    sharding.write_shards(placed, path, files_per_shard=2)
+    written = docs.sparkSession.read.parquet(path).select(*placed.columns)
+    assert Counter(map(repr, written.collect())) == Counter(map(repr, placed.collect()))
+    with pytest.raises(ValueError):
+        sharding.lookup_table(names[:3], 12)
 
 
 def test_passages_with_changes_are_found(spark, nothing):

@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. All stages but
-the last return the columns they got.
+the last return the columns they got, whatever the names of those they don't use.
 """
 
 from __future__ import annotations
@@ -15,21 +15,24 @@ from recoflow.llm.language_model import text_quality, trusted_documents
 from recoflow.llm.line_dedup import drop_repeated_lines
 from recoflow.llm.near_dedup import near_duplicates
 from recoflow.llm.packing import pack_documents
-from recoflow.llm.rows import match_documents
+from recoflow.llm.rows import fold, match_documents, unfold
 from recoflow.operators.tables import materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are unlikely under a model of trusted text."""
-    judged = text_quality(docs, trusted_documents(spark, sf_dir), docs.columns)
-    return judged.where("accepted").select(*docs.columns)
+    used = ["doc_id", "lang", "text"]
+    folded = fold(docs, used)
+    judged = text_quality(folded, trusted_documents(spark, sf_dir), folded.columns)
+    return unfold(judged.where("accepted"), docs.columns, used)
 
 
 def drop_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that repeat a run of lines of an earlier document, and documents of which nothing is left."""
-    left = drop_repeated_lines(docs).where("lines_dropped = 0 or trim(text) <> ''")
-    return left.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text").cast("long"))
-                           .otherwise(F.col("n_chars"))).select(*docs.columns)
+    used = ["doc_id", "text", "n_chars"]
+    left = drop_repeated_lines(fold(docs, used)).where("lines_dropped = 0 or trim(text) <> ''")
+    n_chars = F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return unfold(left.withColumn("n_chars", n_chars), docs.columns, used)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from recoflow.functions.text import request_client
 from recoflow.functions.vectors import (dense_distance, dense_over, sparse_distance, text_to_vector,
                                         values_by_key)
 from recoflow.operators import recommend as rec
-from recoflow.operators import snapshots
+from recoflow.operators import snapshots, tables
 from recoflow.operators.sequences import consecutive_pairs
 from recoflow.operators.similarity import pair_distances, pair_distances_as_written, service_sizes, shared_clients
 from recoflow.operators.subscriptions import active_catalog_pairs, active_subscriptions
@@ -102,6 +102,30 @@ def test_every_cluster_key_counts(spark):
     assert rates["s299"] == 0.0 and abs(rates["s0"] - 2 ** 0.5) < 1e-12
 
 
+@pytest.fixture
+def few_pairs(monkeypatch):
+    """Tasks that make few pairs, as if the tables were large."""
+    monkeypatch.setattr(tables, "_TASK_PAIRS", 500, raising=False)
+
+
+def assert_shared_out(scores, n: int):
+    tasks = [r["count"] for r in scores.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == n and max(tasks) <= n / 4
+
+
+def _clients_of_few_services(spark):
+    services = spark.createDataFrame([(f"s{k}", {k % 3: 1.0}) for k in range(20)], "service string, clusters map<int,double>")
+    entries = spark.createDataFrame([(k, k, 1.0) for k in range(3)], "src int, dst int, p double")
+    # Nearly all clients started the same service last.
+    last = spark.createDataFrame([(f"c{i}", "s1" if i % 50 else "s2") for i in range(300)], "client string, service string")
+    return services, entries, last
+
+
+def test_short_term_scores_of_one_service_are_made_by_many_tasks(spark, few_pairs):
+    services, entries, last = _clients_of_few_services(spark)
+    assert_shared_out(rec.short_term_scores(last, services, entries), 300 * 20)
+
+
 def test_request_bodies_hold_one_object(spark):
     bodies = {'{"user_id": "a"} ': "ok", '{"user_id": "a"} trailing': "malformed", '{"user_id":"a"}{"x":1}': "malformed",
               '{"user_id":"a","q":1,"q":2}': "ok", '{"user_id":"a"},{"x":1}': "malformed", '[{"user_id":"a"}]': "malformed"}

@@ -126,6 +126,14 @@ def test_short_term_scores_of_one_service_are_made_by_many_tasks(spark, few_pair
     assert_shared_out(rec.short_term_scores(last, services, entries), 300 * 20)
 
 
+def test_merged_scores_of_one_service_are_made_by_many_tasks(spark, few_pairs):
+    services, entries, last = _clients_of_few_services(spark)
+    clients = spark.createDataFrame([(f"c{i}", {0: 1.0}) for i in range(200, 400)], "client string, clusters map<int,double>")
+    scores = rec.merged_scores(clients, services, entries, last)
+    assert_shared_out(scores, 400 * 20)
+    assert {r["source"]: r["count"] for r in scores.groupBy("source").count().collect()} == {"short": 6_000, "long": 2_000}
+
+
 def test_request_bodies_hold_one_object(spark):
     bodies = {'{"user_id": "a"} ': "ok", '{"user_id": "a"} trailing': "malformed", '{"user_id":"a"}{"x":1}': "malformed",
               '{"user_id":"a","q":1,"q":2}': "ok", '{"user_id":"a"},{"x":1}': "malformed", '[{"user_id":"a"}]': "malformed"}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recoflow.functions.vectors import unrolled_distance, weight_columns
 from recoflow.operators.recommend import candidate_keys
-from recoflow.operators.tables import materialize
+from recoflow.operators.tables import materialize, pair_with_all
 
 # One client in so many gives the limits.
 _SHARE = 64
@@ -36,12 +36,14 @@ def nearest_clients(clients: DataFrame, services: DataFrame, active: DataFrame,
         "client", F.coalesce("held", F.array().cast("array<string>")).alias("held"),
         *weight_columns(F.col("clusters"), keys, "_t")))
     candidates = services.select("service", *weight_columns(F.col("clusters"), keys, "_s"))
-    rate = F.round(unrolled_distance([f"_t{i}" for i in range(len(keys))], [f"_s{i}" for i in range(len(keys))]), 6)
+    distance = unrolled_distance([f"_t{i}" for i in range(len(keys))], [f"_s{i}" for i in range(len(keys))])
     order = Window.partitionBy("service").orderBy("rate", "client")
 
     def lists(some: DataFrame, limited: DataFrame) -> DataFrame:
-        near = (some.crossJoin(limited).where(~F.array_contains("held", F.col("service")))
-                .select("service", "client", rate.alias("rate"), "limit").where("limit is null or rate <= limit"))
+        near = (pair_with_all(some, limited, "client")
+                # Rounding takes far longer than the distance, so only pairs about as near as the limit get there.
+                .where((F.col("limit").isNull() | (distance <= F.col("limit") + 1e-6)) & ~F.array_contains("held", F.col("service")))
+                .select("service", "client", F.round(distance, 6).alias("rate")))
         return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).select(
             "service", "rank", "client", "rate")
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
+from recoflow.operators import tables
 from recoflow.operators.audiences import nearest_clients
 
 
@@ -29,3 +31,11 @@ def test_audiences_equal_all_scores(spark, size):
         spark.createDataFrame(sorted(active), "client string, service string"), size)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert sum(row[0] == "s3" for row in expected) == 2
+
+
+def test_clients_are_dealt_out_by_the_number_of_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "_TASK_PAIRS", 1_000, raising=False)
+    clients = spark.createDataFrame([(f"c{i}", {0: i / 500}) for i in range(500)], "client string, clusters map<int,double>")
+    services = spark.createDataFrame([(f"s{i}", {0: i / 20}) for i in range(20)], "service string, clusters map<int,double>")
+    nearest_clients(clients, services, spark.createDataFrame([], "client string, service string"), 3).explain()
+    assert re.search(r"rangepartitioning\(client#\d+ ASC NULLS FIRST, 10\)", capsys.readouterr().out)

@@ -153,7 +153,7 @@ def retrain_and_recommend(spark: SparkSession, tables_dir: str, k: int = 10) ->
     _, client_rows, service_rows, markov_rows = model_tables(history, service)
     clients = tr.to_maps(client_rows, "client", "clusters")
     services = materialize(tr.to_maps(service_rows, "service", "clusters"))
-    last = last_started_services(history, services)
+    last = materialize(last_started_services(history, services))
     return recommend_lists(clients, services, markov_rows.select("src", "dst", "p"), last, k)
 
 

@@ -107,7 +107,7 @@ def _with_ref(docs: DataFrame) -> DataFrame:
                        F.coalesce(doc_id, text_hash()).alias("ref"), "text")
 
 
-def _likely_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def likely_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``texts`` without most rows whose ref is not in ``wanted``, by a Bloom filter of one bit per ref."""
     place = F.pmod(F.xxhash64("ref"), F.lit(FILTER_ROWS * 64))
     row, bit = F.floor(place / 64).alias("row"), (place % 64).cast("int")
@@ -134,7 +134,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
                 yield pa.record_batch([rows.column("node"), rows.column("repeated"), sets],
                                       names=["node", "repeated", "shingles"]).filter(pa.array(meant))
 
-    texts = _likely_wanted(_with_ref(docs).select("ref", "text"), nodes)
+    texts = likely_wanted(_with_ref(docs).select("ref", "text"), nodes)
     texts = texts.join(nodes, "ref").select("node", "repeated", "k1", "k2", "text")
     sets = materialize(texts.mapInArrow(run, "node long, repeated boolean, shingles array<long>"))
     once = materialize(sets.where("repeated").select("node", "shingles").dropDuplicates(["node"]))

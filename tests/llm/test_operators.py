@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -306,6 +307,49 @@ def test_noise_is_less_likely_than_trusted_text(spark, nothing):
     assert language_model.text_quality(nothing, trusted, ["doc_id", "lang"]).count() == 0
 
 
+def chained(rng, n):
+    """A text in a made-up language in which any of 60 words is followed by one of three."""
+    at, out = rng.randrange(60), []
+    for _ in range(n):
+        out.append(f"w{chr(97 + at % 26)}{chr(97 + at // 26)}")
+        at = (at * 7 + rng.choice((1, 11, 29))) % 60
+    return out
+
+
+def test_good_words_in_random_order_and_random_letters_of_any_script_are_rejected(spark):
+    rng = random.Random(12)
+    good = [(i, " ".join(chained(rng, rng.randint(40, 120))), "en") for i in range(300)]
+    mixed = [(1000 + i, " ".join(rng.sample(text.split(), len(text.split()))), "en") for i, text, _ in good[:100]]
+    letters = [(2000 + i, " ".join(words(rng, 60, alphabet)), "en") for i, alphabet in enumerate(["абвгдежз", "αβγδεζηθ", "天地玄黃宇宙"] * 10)]
+    docs = spark.createDataFrame(good + mixed + letters, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(150)], "doc_id long")
+    accepted = {r.doc_id for r in language_model.text_quality(docs, trusted, ["doc_id", "lang"]).collect() if r.accepted}
+    assert len(accepted & set(range(300))) >= 297 and not accepted & set(range(2000, 2030))
+    assert len(accepted & set(range(1000, 1100))) <= 5
+
+
+def test_costs_of_words_equal_those_of_a_plain_version(spark):
+    rng = random.Random(13)
+    texts = [chained(rng, 50) for _ in range(80)] + [["waa"], []]
+    texts.append(texts[0])
+    docs = spark.createDataFrame([(i, " ".join(text), "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 60").select("lang", "text")
+    found = {r.doc_id: r for r in language_model.word_costs(docs, trusted, language_model.train(trusted)).collect()}
+    single, pairs = Counter(w for t in texts[:60] for w in t), Counter(p for t in texts[:60] for p in zip(t, t[1:]))
+    total, k = sum(single.values()) + 1, language_model.BACKOFF
+
+    def bits(text, counts):
+        after = ((counts[a, b] + k * single[b] / total) / (single[a] + k) for a, b in zip(text, text[1:]))
+        return -sum(map(math.log2, after)) - sum(math.log2(single[w] / total) for w in text[:1])
+
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        assert found[i].words == len(text)
+        assert abs(found[i].bits - bits(text, pairs)) < 0.1
+        others = Counter({p: n - Counter(zip(text, text[1:]))[p] for p, n in pairs.items()})
+        assert abs(found[i].bits_by_others - bits(text, +others)) < 0.1
+
+
 def test_every_language_has_its_own_model_and_limit(spark):
     rng = random.Random(8)
     # Made-up languages, each with letters of its own. More of them than the models that are in memory at once.

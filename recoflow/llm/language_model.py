@@ -27,7 +27,6 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -35,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoflow.llm.near_dedup import likely_wanted
-from recoflow.llm.words import Words, chunks, distinct_per_text, mix, split_words, text_buffers
+from recoflow.llm.words import CHUNK_BYTES, Words, chunks, distinct_per_text, mix, split_words, text_buffers
 from recoflow.operators.tables import materialize
 
 ORDER, SIGNS = 4, 32
@@ -52,6 +51,8 @@ VOCABULARY = 65_535
 BACKOFF = 2
 # A shard takes about so many bytes of text; few texts still make several shards.
 SHARD_BYTES, MIN_SHARDS = 100_000_000, 16
+# Bytes of text whose signs are looked at together: each takes about fifty bytes of memory then.
+SPELLED_BYTES = 1_000_000
 # Costs are added up as whole parts of a bit, so that their order doesn't matter.
 _PARTS = 1024
 
@@ -125,7 +126,7 @@ def count_runs(trusted: DataFrame) -> DataFrame:
             counts.clear()
 
         for batch in batches:
-            for a, b in chunks(batch.column("text")):
+            for a, b in chunks(batch.column("text"), SPELLED_BYTES):
                 runs, first, _ = sign_runs(batch.column("text").slice(a, b - a))
                 langs = np.array(batch.column("lang").slice(a, b - a).to_pylist(), dtype=object)
                 owner = np.repeat(np.arange(b - a), np.diff(first))
@@ -162,10 +163,11 @@ def run_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log2(chance)
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _by_language(batches: Iterator[pa.RecordBatch],
+                 max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[str, pa.RecordBatch]]:
     """The rows of each model, a few megabytes of text at a time."""
     for batch in batches:
-        for a, b in chunks(batch.column("text")):
+        for a, b in chunks(batch.column("text"), max_bytes):
             rows = batch.slice(a, b - a)
             for lang in rows.column("lang").unique().to_pylist():
                 yield lang, rows.filter(pc.equal(rows.column("lang"), lang))
@@ -212,11 +214,11 @@ def train(trusted: DataFrame, block_languages: int = BLOCK_LANGUAGES) -> list[tu
     all_words = words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).select(
         common, "word", "n", "docs")
 
-    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
+    def smooth(rows: pa.Table) -> pa.Table:
         dense = np.zeros(RUNS)
-        dense[rows["run"]] = rows["n"]
+        dense[rows.column("run").to_numpy()] = rows.column("n").to_numpy()
         costs = run_costs(dense.reshape((SIGNS,) * ORDER)).astype(np.float32)
-        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "costs": [costs.tobytes()]})
+        return pa.table({"lang": rows.column("lang")[:1], "costs": pa.array([costs.tobytes()])})
 
     blocks = []
     for start in range(0, max(len(langs), 1), block_languages):
@@ -224,21 +226,24 @@ def train(trusted: DataFrame, block_languages: int = BLOCK_LANGUAGES) -> list[tu
         here = F.col("lang").isin(names)
         its_runs = runs.where(here) if start else runs.where(here).unionByName(all_runs)
         its_words = words.where(here) if start else words.where(here).unionByName(all_words)
-        costs = {row["lang"]: np.frombuffer(row["costs"], np.float32)
-                 for row in its_runs.groupBy("lang").applyInPandas(smooth, "lang string, costs binary").collect()}
-        known = dict(list(vocabularies(its_words).toPandas().groupby("lang")))
+        # As Arrow columns: rows of objects would take the driver many times the memory of the models.
+        smoothed = its_runs.groupBy("lang").applyInArrow(smooth, "lang string, costs binary").toArrow()
+        costs = {lang.as_py(): np.frombuffer(cost.as_buffer(), np.float32) for lang, cost in zip(*smoothed.columns)}
+        known = vocabularies(its_words).toArrow()
+        known = {lang: known.filter(pc.equal(known.column("lang"), lang))
+                 for lang in known.column("lang").unique().to_pylist()}
         models = {lang: _model(costs.get(lang), known.get(lang)) for lang in [*names, *([] if start else [ANY_LANGUAGE])]}
         blocks.append((names, trusted.sparkSession.sparkContext.broadcast(models)))
     return blocks
 
 
-def _model(costs: np.ndarray | None, vocabulary: pd.DataFrame | None) -> Model:
+def _model(costs: np.ndarray | None, vocabulary: pa.Table | None) -> Model:
     """A model of the costs of runs and of rows (word, n); without trusted text all signs are equally likely."""
     costs = np.full(RUNS, np.log2(SIGNS), np.float32) if costs is None else costs
     words, n = np.zeros(1, np.uint64), np.zeros(1)
     if vocabulary is not None:
-        words = np.append(words, vocabulary["word"].to_numpy(np.int64).view(np.uint64))
-        n = np.append(n, vocabulary["n"].to_numpy(np.float64))
+        words = np.append(words, vocabulary.column("word").to_numpy().view(np.uint64))
+        n = np.append(n, vocabulary.column("n").to_numpy())
     words, place = np.unique(words, return_inverse=True)
     counts = np.bincount(place, n)
     counts[0] += 1
@@ -350,7 +355,7 @@ def _flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _word_costs(texts: DataFrame, shared: Broadcast) -> DataFrame:
     """(doc_id, own_lang, ref, words, parts): the words of each document and their cost by ``read_words``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, rows in _by_language(batches):
+        for lang, rows in _by_language(batches, SPELLED_BYTES):
             _, bits, first = read_words(rows.column("text"), shared.value[lang])
             total = np.concatenate([[0], np.cumsum(np.rint(bits * _PARTS).astype(np.int64))])
             yield pa.record_batch([*(rows.column(name) for name in ("doc_id", "own_lang", "ref")),

@@ -33,20 +33,25 @@ def global_positions(events: DataFrame, order: list[str], payload: list[str] | t
             .select((F.col("_offset") + F.col("_local")).alias("_g"), *order, *payload))
 
 
-def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str) -> DataFrame:
+def consecutive_pairs(events: DataFrame, key: str, time_col: str, tie_col: str,
+                      payload: list[str] | tuple = ()) -> DataFrame:
     """(key, from_time, from_<tie>, to_time, to_<tie>) for consecutive events of each key.
 
-    Events are ordered by (key, time_col, tie_col), which must be unique.
+    Columns of ``payload`` follow as from_<column> and to_<column>. Events are
+    ordered by (key, time_col, tie_col), which must be unique.
     With every event at its global position (see ``global_positions``), an
     equi-join of position g with g + 1 pairs neighbours, across partition
     boundaries too.
     """
-    placed = global_positions(events, [key, time_col, tie_col])
-    current = placed.select("_g", key, F.col(time_col).alias("from_time"), F.col(tie_col).alias(f"from_{tie_col}"))
+    placed = global_positions(events, [key, time_col, tie_col], payload)
+    columns = [tie_col, *payload]
+    current = placed.select("_g", key, F.col(time_col).alias("from_time"),
+                            *(F.col(c).alias(f"from_{c}") for c in columns))
     following = placed.select((F.col("_g") - 1).alias("_g"), F.col(key).alias("_next_key"),
-                              F.col(time_col).alias("to_time"), F.col(tie_col).alias(f"to_{tie_col}"))
+                              F.col(time_col).alias("to_time"), *(F.col(c).alias(f"to_{c}") for c in columns))
     return (current.join(following, "_g").where(F.col(key) == F.col("_next_key"))
-            .select(key, "from_time", f"from_{tie_col}", "to_time", f"to_{tie_col}"))
+            .select(key, "from_time", f"from_{tie_col}", "to_time", f"to_{tie_col}",
+                    *(f"{way}_{c}" for c in payload for way in ("from", "to"))))
 
 
 def with_previous(rows: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:

@@ -97,11 +97,16 @@ def start_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_tables(history: DataFrame, service: DataFrame, eps: float = tr.SERVICE_EPS,
                  min_samples: int = tr.SERVICE_MIN_SAMPLES):
     """Labels and the three model tables as rows, all from one training run."""
+    return _tables_and_active(history, service, eps, min_samples)[0]
+
+
+def _tables_and_active(history: DataFrame, service: DataFrame, eps: float, min_samples: int):
+    """The result of ``model_tables``, and the active catalog pairs it was trained on."""
     labels, _, active = tr.train_service_clusters(history, service, eps, min_samples)
     client_rows = materialize(tr.build_client_vectors(active, labels))
     service_rows = materialize(tr.build_service_vectors(active, client_rows, labels))
     markov_rows = materialize(tr.build_markov(history, service, labels))
-    return labels, client_rows, service_rows, markov_rows
+    return (labels, client_rows, service_rows, markov_rows), active
 
 
 def publish_model_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -192,8 +197,7 @@ def backtest_recommender(spark: SparkSession, tables_dir: str, cutoff: dt.dateti
     """
     history, service = _log(spark, tables_dir)
     before = history.where(F.col("update_time") <= F.lit(cutoff))
-    _, client_rows, service_rows, markov_rows = model_tables(before, service, eps, min_samples)
-    active = materialize(active_catalog_pairs(before, service))
+    (_, client_rows, service_rows, markov_rows), active = _tables_and_active(before, service, eps, min_samples)
     later = materialize(in_catalog(start_events(history), service).where(F.col("update_time") > F.lit(cutoff))
                         .select("client", "service").distinct().join(active.select("client").distinct(), "client", "left_semi"))
     judged = materialize(later.select("client").distinct())

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recoflow.operators.clustering import connected_components, dbscan_points, point_roles
-from recoflow.operators.similarity import service_sizes, shared_clients
+from recoflow.operators.similarity import service_sizes, shared_clients, sum_overlaps
 from recoflow.operators.clustering import dbscan_services
 from recoflow.operators.subscriptions import active_catalog_pairs
 from recoflow.plans import similarity_jobs
@@ -222,3 +224,19 @@ def test_cluster_summary_matches_sequential_run(spark, data_root):
     got = {r["cluster"]: (r["services"], r["core"], r["border"], r["clients"])
            for r in training_jobs.service_cluster_summary(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_overlaps_are_summed_under_one_number_for_two_services(spark):
+    """Ids are far larger than their sums, which every task may have for every two services."""
+    rows = [(f"client {c}", f"service {s}", c % 2 == 0) for c in range(40) for s in range(30) if (c * s) % 7 < 3]
+    pairs = spark.createDataFrame([*rows, (None, "service 1", True)], "client string, service string, even boolean")
+    sums = sum_overlaps(pairs, (F.col("s.even") & F.col("o.even")).cast("int"))
+    held = defaultdict(set)
+    for client, service, even in rows:
+        held[client, even].add(service)
+    expected = Counter()
+    for (_, even), services in held.items():
+        expected.update({(a, b): int(even) for a in services for b in services if a <= b})
+    assert {(r.service, r.other): r.shared for r in sums.collect()} == dict(expected)
+    plan = shared_clients(pairs)._jdf.queryExecution().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(service#" not in plan

@@ -18,7 +18,6 @@ import json
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
@@ -45,70 +44,79 @@ _UNIT = 1 << 20
 _LATIN = re.compile("[A-Za-z\\xaa\\xb5\\xba\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u012f\\u0131-\\u024f]+")
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # Byte-level tokenizers write bytes without a visible sign of their own as the letters from U+0100 on.
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN) if b != 32}
 
 
 class WordTokenizer:
     """Tokenize texts word by word, each distinct word once.
 
     Right for tokenizers whose pieces never cross white space and do not
-    depend on it, with lower-case byte-level vocabularies. Plain words go straight
+    depend on it, which always end a piece between a letter or digit and a mark,
+    with lower-case byte-level vocabularies. Plain words go straight
     to the merge model, all others through the whole tokenizer.
     """
 
     # Words kept with their ids, at most, before a new start: about 30 MB.
-    REMEMBERED = 200_000
+    REMEMBERED = 1_000_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.marks = {m: [t.id for t in self.model.tokenize(m)] if m else [] for m in ("", ".", ",")}
-        self.known: dict[int, bytes] = {}
-
-    def _encode(self, keys: list[int], words: list[str]) -> None:
-        others = []
-        for key, word in zip(keys, words):
-            mark = word[-1] if word[-1] in ".," else ""
-            letters = word[:-1] if mark else word
-            if _LATIN.fullmatch(letters):
-                letters = letters.lower()
-                if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = [t.id for t in self.model.tokenize(letters)] + self.marks[mark]
-                self.known[key] = array("i", ids).tobytes()
-            else:
-                others.append((key, word))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Hashes of known words, in order, and where the ids of each lie in ``ids``."""
+        self.known = np.zeros(0, np.uint64)
+        self.begins, self.sizes, self.ids = (np.zeros(0, np.int32) for _ in range(3))
+
+    def _encode(self, joined: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, sizes) of words with a space between them."""
+        text = joined.decode()
+        words = text.split(" ")
+        lowered = text.lower().encode().decode("latin-1").translate(_BYTE_LETTERS).split(" ")
+        plain, tokenize = _LATIN.fullmatch, self.model.tokenize
+        found = [[t.id for t in tokenize(letters)] if plain(word) else None for word, letters in zip(words, lowered)]
+        others = [i for i, ids in enumerate(found) if ids is None]
         for start in range(0, len(others), 1000):
             some = others[start:start + 1000]
-            found = self.tokenizer.encode_batch_fast([w for _, w in some], add_special_tokens=False)
-            self.known.update((key, array("i", e.ids).tobytes()) for (key, _), e in zip(some, found))
+            for i, e in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)):
+                found[i] = e.ids
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+
+    def _learn(self, hashes: np.ndarray, joined: bytes) -> None:
+        """Add words that are not known yet, in the order of their hashes."""
+        ids, sizes = self._encode(joined)
+        at = np.searchsorted(self.known, hashes)
+        begins = len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes
+        self.known, self.begins, self.sizes = (np.insert(old, at, new) for old, new in (
+            (self.known, hashes), (self.begins, begins), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of all texts, each followed by ``end_id``."""
-        # Case matters only in the names of special tokens, such as <|endoftext|>.
-        words = split_words(texts, keep_case=b"<|" in text_buffers(texts)[0].tobytes())
+        # Case and marks matter together only in the names of special tokens, such as <|endoftext|>.
+        special = b"<|" in text_buffers(texts)[0].tobytes()
+        words = split_words(texts, keep_case=special, marks_apart=not special)
         distinct, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
         if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        data = words.data.tobytes()
-        spans = zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())
-        self._encode([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
-        pieces = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        flat = np.frombuffer(b"".join(pieces), np.int32)
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[inverse]
+            self._forget()
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
+            data = words.data.tobytes()
+            spans = zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())
+            self._learn(distinct[new], b" ".join([data[a:b] for a, b in spans]))
+        place = np.searchsorted(self.known, distinct)
+        lengths = self.sizes[place][inverse]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.arange(before[-1]) + np.repeat(begins[inverse] - before[:-1], lengths)
+        source = np.arange(before[-1]) + np.repeat(self.begins[place][inverse] - before[:-1], lengths)
         offsets = before[words.first] + np.arange(len(words.first))
         ids = np.full(offsets[-1], end_id, dtype=np.int32)
         kept = np.ones(len(ids), dtype=bool)
         kept[offsets[1:] - 1] = False
-        ids[kept] = flat[source]
+        ids[kept] = self.ids[source]
         return ids, offsets
 
 

@@ -36,6 +36,8 @@ def _bytes(*values: int) -> np.ndarray:
 # What may stand between words: white space, or any ASCII sign that is no letter or digit.
 SPACE = _bytes(32, 9, 10, 11, 12, 13)
 SIGNS = _bytes(*(b for b in range(128) if not chr(b).isalnum()))
+MARKS = SIGNS & ~SPACE
+_PLAIN = ~SIGNS & (np.arange(256) < 128)
 # What stands between lines.
 LINE_BREAK = _bytes(10)
 
@@ -104,8 +106,11 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int
         start = end
 
 
-def split_words(column: pa.Array, keep_case: bool = False, gaps: np.ndarray = SPACE) -> Words:
-    """Find and hash all words of all texts of a column; ``gaps`` tells which bytes separate words."""
+def split_words(column: pa.Array, keep_case: bool = False, gaps: np.ndarray = SPACE, marks_apart: bool = False) -> Words:
+    """Find and hash all words of all texts of a column; ``gaps`` tells which bytes separate words.
+
+    With ``marks_apart``, a word also ends where an ASCII mark follows an ASCII letter or digit.
+    """
     data, offsets = text_buffers(column)
     n = len(data)
     inside = np.zeros(n + 1, dtype=bool)
@@ -115,8 +120,11 @@ def split_words(column: pa.Array, keep_case: bool = False, gaps: np.ndarray = SP
     edges = offsets[1:-1]
     edges = edges[edges < n]
     begins[edges] = inside[edges]
-    starts = np.flatnonzero(begins)
     stops = inside[:n] & ~inside[1:]
+    if marks_apart:
+        before = np.flatnonzero(_PLAIN[data[:-1]] & MARKS[data[1:]])
+        stops[before] = begins[before + 1] = True
+    starts = np.flatnonzero(begins)
     last = offsets[1:-1] - 1
     last = last[last >= 0]
     stops[last] = inside[last]

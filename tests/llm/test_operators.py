@@ -179,6 +179,21 @@ def test_packing_is_an_exact_round_trip(docs, texts, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_words_are_tokenized_once_whatever_marks_follow_them():
+    from tokenizers import Tokenizer
+
+    definition = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, by_word = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    by_word.encode(pa.array(["One, one. One! two, two. two! three, three. three!"]), packing.END_ID)
+    assert len(by_word.known) == 6
+    rng = random.Random(14)
+    parts = ["don't", "'S", "a.b", "x1", "É", "é", "e\u0301", "=\u0338", "\u0130", "ΣΑΣ", "天", "\xa0", " ", "\n", "...", "'", "_", "&", "<", "<|"]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(500)] + ["", "end<|endoftext|>.", "end<|ENDOFTEXT|>."]
+    for text in texts:
+        ids, _ = by_word.encode(pa.array([text]), packing.END_ID)
+        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_every_window_has_its_mixture():
     turns = packing.mixture_turns({"a": 50_000, "b": 30_000, "c": 20_000}, None, 1000)
     taken = {}

@@ -9,11 +9,11 @@ pair, meet the counts of the same pairs there, and what each shard finds is adde
 up by text.
 
 The most frequent words of a language are its vocabulary. All others are spelled
-out: their cost follows from a model of four letters over 32 signs: letters
-without case, a capital, a digit, white space, other marks, bytes beyond ASCII,
-and one sign for a word that repeats the word before it. Vocabularies and letters
-take a few megabytes a language. Languages are read in blocks whose vocabularies
-fit in memory together.
+out: their cost follows from how often trusted text has the same runs of four
+bytes within words. Every byte counts as itself, so letters of any script are
+told apart. A language has as many runs as its letters allow, so vocabularies and
+runs take a few megabytes a language. Languages are read in blocks whose
+vocabularies fit in memory together.
 
 A document is accepted up to a limit taken from quantiles of the trusted documents
 of its language. For that limit, a trusted document is judged by the pairs of the
@@ -34,12 +34,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoflow.llm.near_dedup import likely_wanted
-from recoflow.llm.words import CHUNK_BYTES, Words, chunks, distinct_per_text, mix, split_words, text_buffers
+from recoflow.llm.words import CHUNK_BYTES, Words, chunks, distinct_per_text, mix, split_words
 from recoflow.operators.tables import materialize
 
-ORDER, SIGNS = 4, 32
-RUNS = SIGNS ** ORDER
-_REPEATED = 31
+# Bytes in a run, at most four: a run's number has 32 bits.
+ORDER = 4
 # Languages whose models are in memory at once. Further ones are scored in blocks of as many.
 BLOCK_LANGUAGES = 100
 ANY_LANGUAGE = ""
@@ -51,116 +50,120 @@ VOCABULARY = 65_535
 BACKOFF = 2
 # A shard takes about so many bytes of text; few texts still make several shards.
 SHARD_BYTES, MIN_SHARDS = 100_000_000, 16
-# Bytes of text whose signs are looked at together: each takes about fifty bytes of memory then.
+# Bytes of text whose words are spelled together: each takes about fifty bytes of memory then.
 SPELLED_BYTES = 1_000_000
 # Costs are added up as whole parts of a bit, so that their order doesn't matter.
 _PARTS = 1024
 
-_SIGN = np.full(256, 29, dtype=np.uint8)
-_SIGN[128:] = 30
-_SIGN[[9, 10, 11, 12, 13, 32]] = 0
-_SIGN[48:58] = 28
-_SIGN[65:91] = 27
-_SIGN[97:123] = np.arange(1, 27)
+_SMALL = np.arange(256, dtype=np.uint32)
+_SMALL[65:91] += 32
+
+
+class Spelling(NamedTuple):
+    """Chances of the last byte of every run of up to ``ORDER`` bytes that trusted text has.
+
+    runs: sorted numbers by ``_named``, of runs and of what comes before their last byte.
+    chances: of the last byte of a run; or of any byte that never follows there.
+    """
+
+    runs: np.ndarray
+    chances: np.ndarray
 
 
 class Model(NamedTuple):
     """What is known of a language but for its pairs of words.
 
-    costs: bits of the last sign of every run. words: sorted hashes of the
+    spelling: the chances of letters. words: sorted hashes of the
     vocabulary after a 0, which stands for all other words. counts: how often
     trusted text has each. bits: the cost of each by itself.
     """
 
-    costs: np.ndarray
+    spelling: Spelling
     words: np.ndarray
     counts: np.ndarray
     bits: np.ndarray
 
 
-def _repeats(words: Words) -> np.ndarray:
-    """Which words repeat the one before them in their text."""
-    repeats = np.zeros(len(words.hashes), dtype=bool)
-    repeats[1:] = words.hashes[1:] == words.hashes[:-1]
-    repeats[words.first[:-1][words.first[:-1] < len(repeats)]] = False
-    return repeats
-
+def letter_runs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(runs, first): the runs that end at each byte of the chosen words and at a space after each word.
 
-def sign_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(runs, first, places): for each sign of each text, the number of the run of four that ends there.
-
-    ``places`` has the number of signs before each byte of the texts.
+    Spaces stand before a word too, so its runs don't depend on other words. Capitals count as small letters.
     """
-    data, offsets = text_buffers(texts)
-    signs = _SIGN[data]
-    words = split_words(texts)
-    repeats = _repeats(words)
-    starts, ends = words.starts[repeats], words.ends[repeats]
-    signs[starts] = _REPEATED
-    change = np.zeros(len(signs) + 1, dtype=np.int32)
-    change[starts + 1] += 1
-    change[ends] -= 1
-    kept = np.cumsum(change[:-1]) == 0
-    places = np.concatenate([[0], np.cumsum(kept)])
-    first = places[offsets]
-    before = signs[kept].astype(np.int32)
-    runs = before.copy()
-    begins = first[:-1][first[:-1] < len(before)]
+    starts, sizes = words.starts[chosen], words.ends[chosen] - words.starts[chosen] + 1
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
+    letters = _SMALL[words.data[np.minimum(at + np.repeat(starts, sizes), len(words.data) - 1)]]
+    letters[first[1:] - 1] = 32
+    runs = letters.copy()
     for place in range(1, ORDER):
-        before = np.concatenate([before[:0], np.zeros(min(1, len(before)), np.int32), before[:-1]])
-        before[begins] = 0
-        runs += before * SIGNS ** place
-    return runs, first, places
+        before = np.full(len(letters), 32, np.uint32)
+        before[place:] = letters[:-place]
+        before[at < place] = 32
+        runs |= before << np.uint32(8 * place)
+    return runs, first
 
 
 def count_runs(trusted: DataFrame) -> DataFrame:
-    """(lang, run, n): how often each run occurs in rows (lang, text)."""
+    """(lang, run, n): how often each run occurs in the words of rows (lang, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for lang, n in counts.items():
-                at = np.flatnonzero(n)
-                yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()),
-                                       pa.array(n[at], pa.int64())], names=["lang", "run", "n"])
-            counts.clear()
-
-        for batch in batches:
-            for a, b in chunks(batch.column("text"), SPELLED_BYTES):
-                runs, first, _ = sign_runs(batch.column("text").slice(a, b - a))
-                langs = np.array(batch.column("lang").slice(a, b - a).to_pylist(), dtype=object)
-                owner = np.repeat(np.arange(b - a), np.diff(first))
-                for lang in set(langs):
-                    here = np.bincount(runs[(langs == lang)[owner]], minlength=RUNS)
-                    counts[lang] = counts.get(lang, 0) + here
-                    if len(counts) > 10:
-                        yield from rows()
-        yield from rows()
-
-    counted = trusted.select(F.coalesce("lang", F.lit(ANY_LANGUAGE)).alias("lang"), "text").mapInArrow(
-        run, "lang string, run int, n long")
-    return counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
-
-
-def run_costs(counts: np.ndarray) -> np.ndarray:
-    """Cost in bits of the last sign of every run, by interpolated modified Kneser-Ney smoothing.
-
-    ``counts`` has one axis of length ``SIGNS`` per place of a run.
-    """
-    levels = [counts.astype(np.float64)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0).astype(np.float64))
-    chance = np.full(SIGNS, 1 / SIGNS)
-    for n in reversed(levels):
+        for lang, rows in _by_language(batches):
+            words = split_words(rows.column("text"))
+            _, at, times = np.unique(words.hashes, return_index=True, return_counts=True)
+            runs, first = letter_runs(words, at)
+            found, which = np.unique(runs, return_inverse=True)
+            n = np.bincount(which, np.repeat(times, np.diff(first)), len(found)).astype(np.int64)
+            yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)),
+                                   pa.array(n)], names=["lang", "run", "n"])
+
+    return trusted.mapInArrow(run, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+
+
+def _named(runs: np.ndarray, length: int, before: bool = False) -> np.ndarray:
+    """Numbers that tell apart runs of all lengths, and what comes ``before`` the last byte of such runs."""
+    return runs.astype(np.uint64) | np.uint64(length + ORDER * before << 32)
+
+
+def _last(runs: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of runs."""
+    return runs & np.uint32((1 << 8 * length) - 1)
+
+
+def spell(runs: np.ndarray, counts: np.ndarray) -> Spelling:
+    """Chances by interpolated modified Kneser-Ney smoothing, from distinct runs of ``ORDER`` bytes and their counts."""
+    levels = [(runs, counts)]
+    for length in range(ORDER - 1, 0, -1):
+        levels.append(np.unique(_last(levels[-1][0], length), return_counts=True))
+    names, chances, shorter, chance = [], [], np.zeros(1, np.uint32), np.full(1, 1 / 256)
+    for length, (found, n) in enumerate(reversed(levels), 1):
         n1, n2, n3, n4 = ((n == k).sum() for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2) if n1 else 0.5
         discounts = np.clip([0, 1 - 2 * y * n2 / max(n1, 1), 2 - 3 * y * n3 / max(n2, 1), 3 - 4 * y * n4 / max(n3, 1)],
                             [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        cut = discounts[np.minimum(n, 3).astype(int)]
-        total = n.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        chance = np.where(total > 0, (n - cut) / seen + cut.sum(axis=-1, keepdims=True) / seen * chance, chance)
-    return -np.log2(chance)
+        cut = discounts[np.minimum(n, 3)]
+        before, which = np.unique(found >> np.uint32(8), return_inverse=True)
+        total = np.bincount(which, n)
+        left = np.bincount(which, cut) / total
+        chance = (n - cut) / total[which] + left[which] * chance[np.searchsorted(shorter, _last(found, length - 1))]
+        names += [_named(found, length), _named(before, length, before=True)]
+        chances += [chance, left]
+        shorter = found
+    order = np.argsort(np.concatenate(names))
+    return Spelling(np.concatenate(names)[order], np.concatenate(chances)[order].astype(np.float32))
+
+
+def run_bits(runs: np.ndarray, spelling: Spelling) -> np.ndarray:
+    """Cost in bits of the last byte of every run."""
+    runs, which = np.unique(runs, return_inverse=True)
+    chance = np.full(len(runs), 1 / 256)
+
+    def look_up(names: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(spelling.runs, names), len(spelling.runs) - 1)
+        return np.where(spelling.runs[at] == names, spelling.chances[at], otherwise)
+
+    for length in range(1, ORDER + 1) if len(spelling.runs) else ():
+        part = _last(runs, length)
+        chance = look_up(_named(part, length), chance * look_up(_named(part >> np.uint32(8), length, before=True), 1.0))
+    return -np.log2(chance)[which]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch],
@@ -215,10 +218,10 @@ def train(trusted: DataFrame, block_languages: int = BLOCK_LANGUAGES) -> list[tu
         common, "word", "n", "docs")
 
     def smooth(rows: pa.Table) -> pa.Table:
-        dense = np.zeros(RUNS)
-        dense[rows.column("run").to_numpy()] = rows.column("n").to_numpy()
-        costs = run_costs(dense.reshape((SIGNS,) * ORDER)).astype(np.float32)
-        return pa.table({"lang": rows.column("lang")[:1], "costs": pa.array([costs.tobytes()])})
+        rows = rows.sort_by("run")
+        spelling = spell(rows.column("run").to_numpy().astype(np.uint32), rows.column("n").to_numpy())
+        return pa.table({"lang": rows.column("lang")[:1], "runs": pa.array([spelling.runs.tobytes()]),
+                         "chances": pa.array([spelling.chances.tobytes()])})
 
     blocks = []
     for start in range(0, max(len(langs), 1), block_languages):
@@ -227,19 +230,20 @@ def train(trusted: DataFrame, block_languages: int = BLOCK_LANGUAGES) -> list[tu
         its_runs = runs.where(here) if start else runs.where(here).unionByName(all_runs)
         its_words = words.where(here) if start else words.where(here).unionByName(all_words)
         # As Arrow columns: rows of objects would take the driver many times the memory of the models.
-        smoothed = its_runs.groupBy("lang").applyInArrow(smooth, "lang string, costs binary").toArrow()
-        costs = {lang.as_py(): np.frombuffer(cost.as_buffer(), np.float32) for lang, cost in zip(*smoothed.columns)}
+        smoothed = its_runs.groupBy("lang").applyInArrow(smooth, "lang string, runs binary, chances binary").toArrow()
+        spellings = {lang.as_py(): Spelling(np.frombuffer(runs.as_buffer(), np.uint64), np.frombuffer(chances.as_buffer(), np.float32))
+                     for lang, runs, chances in zip(*smoothed.columns)}
         known = vocabularies(its_words).toArrow()
         known = {lang: known.filter(pc.equal(known.column("lang"), lang))
                  for lang in known.column("lang").unique().to_pylist()}
-        models = {lang: _model(costs.get(lang), known.get(lang)) for lang in [*names, *([] if start else [ANY_LANGUAGE])]}
+        models = {lang: _model(spellings.get(lang), known.get(lang)) for lang in [*names, *([] if start else [ANY_LANGUAGE])]}
         blocks.append((names, trusted.sparkSession.sparkContext.broadcast(models)))
     return blocks
 
 
-def _model(costs: np.ndarray | None, vocabulary: pa.Table | None) -> Model:
-    """A model of the costs of runs and of rows (word, n); without trusted text all signs are equally likely."""
-    costs = np.full(RUNS, np.log2(SIGNS), np.float32) if costs is None else costs
+def _model(spelling: Spelling | None, vocabulary: pa.Table | None) -> Model:
+    """A model of the chances of letters and of rows (word, n); without trusted text all bytes are equally likely."""
+    spelling = spelling or Spelling(np.zeros(0, np.uint64), np.zeros(0, np.float32))
     words, n = np.zeros(1, np.uint64), np.zeros(1)
     if vocabulary is not None:
         words = np.append(words, vocabulary.column("word").to_numpy().view(np.uint64))
@@ -247,7 +251,7 @@ def _model(costs: np.ndarray | None, vocabulary: pa.Table | None) -> Model:
     words, place = np.unique(words, return_inverse=True)
     counts = np.bincount(place, n)
     counts[0] += 1
-    return Model(costs, words, counts, -np.log2(counts / counts.sum()))
+    return Model(spelling, words, counts, -np.log2(counts / counts.sum()))
 
 
 def read_words(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -259,14 +263,12 @@ def read_words(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, n
     words = split_words(texts)
     numbers = np.searchsorted(model.words, words.hashes, side="right") - 1
     numbers[model.words[numbers] != words.hashes] = 0
-    runs, _, places = sign_runs(texts)
-    spelled = np.concatenate([[0], np.cumsum(model.costs[runs], dtype=np.float64)])
-    letters = spelled[places[words.ends]] - spelled[places[words.starts]]
-    # A repeated word costs its letters once more, and the sign for a repeat.
-    repeats = _repeats(words)
-    original = np.maximum.accumulate(np.where(repeats, 0, np.arange(len(repeats))))
-    letters += np.where(repeats, letters[original], 0)
-    bits = model.bits[numbers] + np.where(numbers, 0, letters)
+    bits = model.bits[numbers]
+    other = np.flatnonzero(numbers == 0)
+    if len(other):
+        _, at, which = np.unique(words.hashes[other], return_index=True, return_inverse=True)
+        runs, first = letter_runs(words, other[at])
+        bits[other] += np.add.reduceat(run_bits(runs, model.spelling), first[:-1])[which]
     second = _second_words(numbers, words.first)
     bits[second] += np.log2(1 + model.counts[numbers[second - 1]] / BACKOFF)
     return numbers, bits, words.first

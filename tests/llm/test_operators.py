@@ -343,6 +343,20 @@ def test_good_words_in_random_order_and_random_letters_of_any_script_are_rejecte
     assert len(accepted & set(range(1000, 1100))) <= 5
 
 
+@pytest.mark.parametrize("first,second", [("bdgkmnprst", "aeiou"), ("бвгдклмнпр", "аеиоу"), ("βγδζκλμνπρ", "αεηιο")])
+def test_unknown_words_are_told_by_their_letters_in_any_script(spark, first, second):
+    rng = random.Random(15)
+
+    def text(scrambled=False):
+        made = ["".join(rng.choice(first) + rng.choice(second) for _ in range(rng.randint(2, 7))) for _ in range(60)]
+        return " ".join("".join(rng.sample(word, len(word))) if scrambled else word for word in made)
+
+    docs = spark.createDataFrame([(i, text(i >= 400), "xx") for i in range(460)], "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(300)], "doc_id long")
+    accepted = {r.doc_id for r in language_model.text_quality(docs, trusted, ["doc_id", "lang"]).collect() if r.accepted}
+    assert len(accepted & set(range(400))) >= 396 and not accepted & set(range(400, 460))
+
+
 def test_costs_of_words_equal_those_of_a_plain_version(spark):
     rng = random.Random(13)
     texts = [chained(rng, 50) for _ in range(80)] + [["waa"], []]
